@@ -56,11 +56,6 @@ def respondent_section_maturity(spark: SparkSession, data_dir: str) -> DataFrame
     return marts.respondent_section_maturity(inputs.current_answers(spark, data_dir), inputs.questions(spark, data_dir))
 
 
-def multi_select_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entropy in bits of the option shares per multi-select question."""
-    return marts.multi_select_entropy(inputs.current_answers(spark, data_dir), inputs.questions(spark, data_dir))
-
-
 def question_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of each question's definition across the versions of a template name."""
     return history.question_scd2(inputs.templates(spark, data_dir), inputs.questions(spark, data_dir))

@@ -11,6 +11,7 @@ checkpoint under ``<root>/_checkpoints``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formlake.schemas import CORE_TABLES
@@ -91,6 +92,27 @@ class Lakehouse:
                 self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(table))
             self.register(table)
 
+    # -- versioned writes for foreachBatch ---------------------------------------
+    def write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
+        """Write one micro-batch's output to its own ``batch_id=N`` folder.  A rerun
+        of the same batch rewrites the same folder, so the write is idempotent."""
+        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
+
+    def read_batches(self, table: str) -> DataFrame:
+        """All batch folders of a table, with their ``batch_id`` column."""
+        return self.spark.read.parquet(self.path(table))
+
+    def read_latest_batch(self, table: str, before: int | None = None) -> DataFrame | None:
+        """The newest batch folder (below ``before`` when given), or None when the
+        table has none yet."""
+        if not self.exists(table):
+            return None
+        batches = self.read_batches(table)
+        if before is not None:
+            batches = batches.filter(F.col("batch_id") < before)
+        latest = batches.agg(F.max("batch_id")).scalar()
+        return batches.filter(F.col("batch_id") == latest).drop("batch_id")
+
     # -- streaming writes -------------------------------------------------------
     def append_stream(self, df: DataFrame, table: str, *, available_now: bool = True,
                       query_name: str | None = None) -> StreamingQuery:

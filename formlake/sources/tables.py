@@ -24,6 +24,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_glob(path: str) -> str:
+    """A file stream needs a folder or a glob; a single file becomes a glob that
+    matches only itself."""
+    path = path.rstrip("/")
+    if path.endswith(".parquet") or path.endswith(".json") or path.endswith(".jsonl"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_topic(spark: SparkSession, path: str, *, streaming: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Records of one topic stored in Kafka source layout (key, value, topic,
@@ -38,7 +47,7 @@ def read_topic(spark: SparkSession, path: str, *, streaming: bool = False,
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_glob(path))
 
 
 def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
@@ -64,4 +73,4 @@ def read_requests(spark: SparkSession, path: str, *, streaming: bool = False,
     reader = spark.readStream.schema(REQUEST)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(path) if is_json else reader.parquet(path)
+    return reader.json(stream_glob(path)) if is_json else reader.parquet(stream_glob(path))
