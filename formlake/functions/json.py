@@ -34,7 +34,13 @@ def member(v: Column, name: str) -> Column:
 def json_kind(v: Column) -> Column:
     """The JSON kind of a variant: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE,
     BOOLEAN or VOID (JSON null); NULL for SQL NULL."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    schema = F.schema_of_variant(v)
+    return (
+        F.when(schema.startswith("OBJECT"), F.lit("OBJECT"))
+        .when(schema.startswith("ARRAY"), F.lit("ARRAY"))
+        .when(schema.startswith("DECIMAL"), F.lit("DECIMAL"))
+        .otherwise(schema)
+    )
 
 
 def member_string(v: Column, name: str) -> Column:

@@ -149,7 +149,13 @@ def check_events(records: DataFrame, kind: str) -> DataFrame:
             answer_numeric.alias("answer_numeric"),
             compact_json(m("answer_json")).alias("answer_json"),
         ]
-    return typed.select(*cols)
+    checked = typed.select(*cols)
+    # The checks reuse the parsed value and its members many times.  A filter on
+    # ``reasons`` would be pushed below these projections with every alias
+    # inlined, parsing each record dozens of times; a one-row generator is an
+    # operator the optimizer does not push filters through, so filters on the
+    # result run on the computed columns.
+    return checked.select(F.inline(F.array(F.struct(*checked.columns))))
 
 
 def deadletter(checked: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from formlake.operators import quality
 from formlake.plans import inputs
 from formlake.session import work_dir
-from formlake.sources import read_table
 from formlake.sources.lakehouse import Lakehouse
 
 
@@ -29,13 +28,13 @@ def key_uniqueness_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_and_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlong strings and out-of-range integers in submission documents."""
-    return quality.check_bounds(quality.object_requests(read_table(spark, data_dir, "submission_requests")))
+    return quality.check_bounds(quality.object_requests(inputs.requests(spark, data_dir, "submission_requests")))
 
 
 def question_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions, in the catalogue and in template documents, with a type outside the six."""
     return quality.check_question_types(
-        inputs.questions(spark, data_dir), quality.object_requests(read_table(spark, data_dir, "template_requests"))
+        inputs.questions(spark, data_dir), quality.object_requests(inputs.requests(spark, data_dir, "template_requests"))
     )
 
 
@@ -53,8 +52,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.submission_records(spark, data_dir), inputs.response_records(spark, data_dir),
         inputs.templates(spark, data_dir), inputs.questions(spark, data_dir),
         inputs.valid_submissions(spark, data_dir), inputs.valid_responses(spark, data_dir),
-        quality.object_requests(read_table(spark, data_dir, "submission_requests")),
-        quality.object_requests(read_table(spark, data_dir, "template_requests")),
+        quality.object_requests(inputs.requests(spark, data_dir, "submission_requests")),
+        quality.object_requests(inputs.requests(spark, data_dir, "template_requests")),
     )
 
 

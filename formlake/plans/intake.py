@@ -77,13 +77,13 @@ def run_template_intake(requests: DataFrame, lake: Lakehouse) -> IntakeRun:
 
 def _submission_run(spark: SparkSession, data_dir: str) -> IntakeRun:
     lake = Lakehouse(spark, work_dir(spark, "intake"))
-    return run_submission_intake(read_table(spark, data_dir, "submission_requests"),
+    return run_submission_intake(inputs.requests(spark, data_dir, "submission_requests"),
                                  inputs.templates(spark, data_dir), lake)
 
 
 def _template_run(spark: SparkSession, data_dir: str) -> IntakeRun:
     lake = Lakehouse(spark, work_dir(spark, "template-intake"))
-    return run_template_intake(read_table(spark, data_dir, "template_requests"), lake)
+    return run_template_intake(inputs.requests(spark, data_dir, "template_requests"), lake)
 
 
 def submission_intake_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def intake_question_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retried_submission_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submission bodies sent under more than one request id."""
-    return intake.retried_requests(read_table(spark, data_dir, "submission_requests"))
+    return intake.retried_requests(inputs.requests(spark, data_dir, "submission_requests"))
 
 
 def overview_of_events(response_events: DataFrame) -> DataFrame:
