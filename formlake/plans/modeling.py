@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from formlake.operators import features, marts, quality
+from formlake.operators import features, marts, model, quality
 from formlake.plans import inputs
 from formlake.session import work_dir
 from formlake.sources import read_table
@@ -68,3 +69,28 @@ def publish_to_first_completion(spark: SparkSession, data_dir: str) -> DataFrame
         inputs.questions(spark, data_dir),
     )
     return features.publish_to_first_completion(inputs.templates(spark, data_dir), completeness)
+
+
+MODEL_VERSION = "formlake-logreg-v1"
+TRAIN_UNTIL = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train churn, readiness and risk classifiers on the as-of feature view and the
+    outcome labels of each prediction's (respondent, as_of), then score every
+    example.  The examples are written once and training reads them back, so the
+    optimiser's passes do not recompute the feature lineage; the scored rows are
+    written in the predictions layout for feedback."""
+    predictions = read_table(spark, data_dir, "predictions")
+    valid_subs = inputs.valid_submissions(spark, data_dir)
+    velocity = features.submission_velocity(valid_subs, days=30)
+    feature_view = features.feature_view_asof(predictions, velocity)
+    targets = predictions.select("respondent_id", F.col("as_of").alias("cutoff"), "horizon_days").distinct()
+    labels = features.horizon_labels(valid_subs, _scores(spark, data_dir), targets).select(
+        "respondent_id", "cutoff", "churn", "ready", "at_risk"
+    )
+    lake = Lakehouse(spark, work_dir(spark, "model"))
+    examples = lake.materialize(model.training_examples(feature_view, labels), "gold.model_examples",
+                                mode="overwrite")
+    scored = model.train_and_score(examples, TRAIN_UNTIL, MODEL_VERSION)
+    return lake.materialize(scored, "gold.model_predictions", mode="overwrite")
