@@ -414,3 +414,224 @@ def template_accepted(body):
         if _lax_int(q.get("ordinal")) is None:
             return False
     return len(keys) == len(set(keys))
+
+
+# -- more jobs -----------------------------------------------------------------------
+def answer_history(valid_responses):
+    by_key = defaultdict(list)
+    for e in distinct_events(valid_responses):
+        by_key[(e["submission_id"], e["question_key"])].append(e)
+    out = {}
+    for key, evs in by_key.items():
+        evs.sort(key=lambda e: (e["event_ts"], e["partition"], e["offset"]))
+        for i, e in enumerate(evs):
+            prev = evs[i - 1] if i else None
+            out[key + (i + 1,)] = (e["event_ts"], e["answer_text"], prev["answer_text"] if prev else None,
+                                   prev["answer_numeric"] if prev else None, i == len(evs) - 1)
+    return out
+
+
+def fact_question_metric(valid_responses):
+    out = defaultdict(lambda: [0, 0, 0, None, None, None])
+    for e in distinct_events(valid_responses):
+        g = out[(e["template_id"], e["question_key"], e["event_ts"].date())]
+        g[0] += 1
+        g[1] += answered(e["answer_text"], e["answer_numeric"], e["answer_json"])
+        n = e["answer_numeric"]
+        if n is not None:
+            g[2] += 1
+            g[3] = n if g[3] is None else g[3] + n
+            g[4] = n if g[4] is None else min(g[4], n)
+            g[5] = n if g[5] is None else max(g[5], n)
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def reconciliation(valid_submissions, valid_responses):
+    subs = submissions_once(valid_submissions)
+    seen = defaultdict(set)
+    for r in valid_responses:
+        seen[r["submission_id"]].add(r["question_key"])
+    out = {}
+    for sid in set(subs) | set(seen):
+        ac = subs[sid]["answer_count"] if sid in subs else None
+        n = len(seen.get(sid, ()))
+        status = "orphan" if ac is None else "ok" if n == ac else "missing" if n < ac else "extra"
+        out[sid] = (ac, n, status)
+    return out
+
+
+def completeness(subs, current, questions):
+    required = defaultdict(set)
+    for q in questions:
+        if q["required"]:
+            required[q["template_id"]].add(q["question_key"])
+    out = {}
+    for sid, s in subs.items():
+        req = required.get(s["template_id"], set())
+        done = sum(1 for qk in req if (sid, qk) in current and current[(sid, qk)]["answered"])
+        out[sid] = (len(req), done, done == len(req))
+    return out
+
+
+def section_maturity(current, questions):
+    rating = {(q["template_id"], q["question_key"]): q["section_key"] for q in questions if q["question_type"] == "rating"}
+    sections = defaultdict(list)
+    for key, sec in rating.items():
+        sections.setdefault((key[0], sec), [])
+    for (sid, qk), a in current.items():
+        sec = rating.get((a["template_id"], qk))
+        if sec is not None and a["answer_numeric"] is not None and 1 <= a["answer_numeric"] <= 5:
+            sections[(a["template_id"], sec)].append(a["answer_numeric"])
+    return {k: (len(v), (sum(v) / len(v)) if v else None) for k, v in sections.items()}
+
+
+def month_start(d):
+    return dt.date(d.year, d.month, 1)
+
+
+def cohorts(subs):
+    months = defaultdict(set)
+    for s in subs.values():
+        months[s["respondent_id"]].add(month_start(s["event_ts"].date()))
+    first = {r: min(ms) for r, ms in months.items()}
+    last = max(m for ms in months.values() for m in ms)
+    size = Counter(first.values())
+    out = {}
+    for c, n in size.items():
+        offsets = (last.year - c.year) * 12 + last.month - c.month
+        prev = None
+        for k in range(offsets + 1):
+            y, m = divmod(c.month - 1 + k, 12)
+            month = dt.date(c.year + y, m + 1, 1)
+            active = sum(1 for r, f in first.items() if f == c and month in months[r])
+            share = active / n
+            out[(c, k)] = (n, active, share, None if prev is None else share - prev)
+            prev = share
+    return out
+
+
+def labels(subs, scores, cutoff, horizon_days=90, ready=70.0, risk=40.0):
+    last_event = max(s["event_ts"] for s in subs.values())
+    end = cutoff + dt.timedelta(days=horizon_days)
+    by_r = defaultdict(list)
+    for sid, s in subs.items():
+        by_r[s["respondent_id"]].append((s["event_ts"], sid, scores.get(sid, (0, None))[1]))
+    out = {}
+    for r, rows in by_r.items():
+        if not any(ts < cutoff for ts, _, _ in rows):
+            continue
+        if end > last_event:
+            out[r] = (None, None, None, None)
+            continue
+        inside = [x for x in rows if cutoff <= x[0] < end]
+        scored = [x for x in inside if x[2] is not None]
+        latest = max(scored, key=lambda x: (x[0], x[1]))[2] if scored else None
+        out[r] = (len(inside) == 0, latest, None if latest is None else latest >= ready,
+                  None if latest is None else latest < risk)
+    return out
+
+
+def asof(predictions, vel):
+    by_r = defaultdict(list)
+    for (r, d), v in vel.items():
+        by_r[r].append((d, v))
+    out = {}
+    for p in predictions:
+        as_of = naive_utc(p["as_of"])
+        known = [(d, v) for d, v in by_r.get(p["respondent_id"], [])
+                 if dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) <= as_of]
+        if known:
+            d, v = max(known)
+            out[p["prediction_id"]] = (d, v[0], v[1])
+        else:
+            out[p["prediction_id"]] = (None, None, None)
+    return out
+
+
+def scd2(templates, questions):
+    attrs = ["prompt", "question_type", "required", "options_json", "section_key"]
+    by_name = defaultdict(list)
+    for t in templates:
+        by_name[t["name"]].append(t)
+    qs = defaultdict(dict)
+    for q in questions:
+        qs[q["template_id"]][q["question_key"]] = q
+    out = {}
+    for name, ts in by_name.items():
+        ts.sort(key=lambda t: (t["created_at"], t["template_id"]))
+        keys = {k for t in ts for k in qs[t["template_id"]]}
+        for k in keys:
+            open_row = None
+            for t in ts:
+                q = qs[t["template_id"]].get(k)
+                at = naive_utc(t["created_at"])
+                cur = None if q is None else tuple(q[a] for a in attrs)
+                if open_row is not None and cur != open_row[1]:
+                    out[(name, k, open_row[0])] = (at,) + open_row[1]
+                    open_row = None
+                if cur is not None and open_row is None:
+                    open_row = (at, cur)
+            if open_row is not None:
+                out[(name, k, open_row[0])] = (None,) + open_row[1]
+    return out
+
+
+def key_violations(templates, questions, vs, vr):
+    rows = ([("templates_pk", t["template_id"], None) for t in templates]
+            + [("questions_pk", q["question_id"], None) for q in questions]
+            + [("questions_template_key", q["template_id"], q["question_key"]) for q in questions]
+            + [("submissions_pk", s["submission_id"], None) for s in vs]
+            + [("responses_submission_key", r["submission_id"], r["question_key"]) for r in vr])
+    return {k: n for k, n in Counter(rows).items() if n > 1}
+
+
+def reference_violations(templates, questions, vs, vr):
+    tids = {t["template_id"] for t in templates}
+    sids = {s["submission_id"] for s in vs}
+    out = Counter()
+    for q in questions:
+        if q["template_id"] not in tids:
+            out[("question_template", q["question_id"])] += 1
+    for s in vs:
+        if s["template_id"] not in tids:
+            out[("submission_template", s["submission_id"])] += 1
+    for r in vr:
+        if r["submission_id"] not in sids:
+            out[("response_submission", r["submission_id"])] += 1
+    return dict(out)
+
+
+def drift(current, questions, floor=1e-6):
+    qt = {(q["template_id"], q["question_key"]): q["question_type"] for q in questions
+          if q["question_type"] in ("rating", "single_select", "boolean")}
+    bins = defaultdict(lambda: defaultdict(Counter))
+    for (sid, qk), a in current.items():
+        t = qt.get((a["template_id"], qk))
+        if t is None or not a["answered"]:
+            continue
+        year = a["event_ts"].year
+        period = "b" if year == 2025 else "c" if year == 2026 else None
+        if period is None:
+            continue
+        if t == "rating":
+            b = None if a["answer_numeric"] is None else str(a["answer_numeric"])
+        elif t == "single_select":
+            b = a["answer_text"]
+        else:
+            v = json.loads(a["answer_json"]) if a["answer_json"] else None
+            b = str(v["value"]).lower() if isinstance(v, dict) and isinstance(v.get("value"), bool) else None
+        if b is not None:
+            bins[(a["template_id"], qk)][period][b] += 1
+    out = {}
+    for key, p in bins.items():
+        nb, nc = sum(p["b"].values()), sum(p["c"].values())
+        if not nb or not nc:
+            continue
+        labels_ = set(p["b"]) | set(p["c"])
+        psi = 0.0
+        for lab in labels_:
+            pb = max(p["b"][lab] / nb, floor)
+            pc = max(p["c"][lab] / nc, floor)
+            psi += (pc - pb) * math.log(pc / pb)
+        out[key] = (nb, nc, len(labels_), psi)
+    return out
