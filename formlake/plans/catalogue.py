@@ -70,3 +70,20 @@ def pii_vault(spark: SparkSession, data_dir: str, secret: str = SAMPLE_SECRET) -
     lake = Lakehouse(spark, work_dir(spark, "vault"))
     vault = privacy.pii_vault(inputs.valid_submissions(spark, data_dir), secret)
     return lake.materialize(vault, "vault.respondent_pii", mode="overwrite")
+
+
+# DuckDB statement of the template dimension over the input tables.
+DIM_ASSESSMENT_TEMPLATE_SQL = """
+SELECT t.template_id, t.name, t.version, t.status, t.created_at,
+       coalesce(q.question_count, 0) AS question_count,
+       coalesce(q.required_count, 0) AS required_count,
+       coalesce(q.section_count, 0) AS section_count,
+       row_number() OVER (PARTITION BY t.name ORDER BY t.version DESC, t.created_at DESC, t.template_id DESC) = 1
+           AS is_latest
+FROM assessment_templates t
+LEFT JOIN (
+    SELECT template_id, count(*) AS question_count, count(*) FILTER (WHERE required) AS required_count,
+           count(DISTINCT section_key) AS section_count
+    FROM questions GROUP BY template_id
+) q USING (template_id)
+"""

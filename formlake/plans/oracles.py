@@ -6,4 +6,14 @@ The statements live beside the jobs they describe; this module only gathers them
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from formlake.plans import catalogue, drafts, layers
+
+ORACLE_SQL: dict[str, str] = {
+    "assessment_overview_exact": layers.OVERVIEW_EXACT_SQL,
+    "gold_question_summary": layers.GOLD_SUMMARY_SQL,
+    "staged_responses": layers.STAGED_RESPONSES_SQL,
+    "staging_question_key_test": layers.STAGING_QUESTION_KEY_TEST_SQL,
+    "dim_assessment_template": catalogue.DIM_ASSESSMENT_TEMPLATE_SQL,
+    "latest_form_values": drafts.LATEST_FORM_VALUES_SQL,
+    "form_completion": drafts.FORM_COMPLETION_SQL,
+}
