@@ -40,18 +40,20 @@ def question_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions and events pointing to a parent that does not exist."""
+    staged = inputs.Staged(spark, data_dir, "references")
     return quality.check_references(
         inputs.templates(spark, data_dir), inputs.questions(spark, data_dir),
-        inputs.valid_submissions(spark, data_dir), inputs.valid_responses(spark, data_dir),
+        staged.valid_submissions(), staged.valid_responses(),
     )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checked and failed rows per data-quality rule."""
+    staged = inputs.Staged(spark, data_dir, "quality-inputs")
     return quality.quality_report(
         inputs.submission_records(spark, data_dir), inputs.response_records(spark, data_dir),
         inputs.templates(spark, data_dir), inputs.questions(spark, data_dir),
-        inputs.valid_submissions(spark, data_dir), inputs.valid_responses(spark, data_dir),
+        staged.valid_submissions(), staged.valid_responses(),
         quality.object_requests(inputs.requests(spark, data_dir, "submission_requests")),
         quality.object_requests(inputs.requests(spark, data_dir, "template_requests")),
     )
@@ -67,7 +69,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current answers that do not fit their template."""
-    return quality.check_answers(inputs.current_answers(spark, data_dir), inputs.valid_submissions(spark, data_dir),
+    staged = inputs.Staged(spark, data_dir, "answer-checks")
+    return quality.check_answers(staged.current_answers(), staged.valid_submissions(),
                                  inputs.questions(spark, data_dir))
 
 

@@ -56,3 +56,36 @@ def current_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_response_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.distinct_events(valid_responses(spark, data_dir))
+
+
+class Staged:
+    """Intermediate results that one job run uses several times, each written once
+    to the run's folder under ``spark.checkpoint.dir`` and read back.
+
+    Reading the written table instead of recomputing it means the topics are
+    parsed and checked once per run, and the lineage is cut: a lost executor
+    re-reads the table rather than re-running the contract check.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, job: str):
+        from formlake.session import work_dir
+        from formlake.sources.lakehouse import Lakehouse
+
+        self.spark = spark
+        self.data_dir = data_dir
+        self.lake = Lakehouse(spark, work_dir(spark, job), register=False)
+        self._done: dict[str, DataFrame] = {}
+
+    def _once(self, table: str, build) -> DataFrame:
+        if table not in self._done:
+            self._done[table] = self.lake.materialize(build(), table, mode="overwrite")
+        return self._done[table]
+
+    def valid_submissions(self) -> DataFrame:
+        return self._once("silver.valid_submissions", lambda: valid_submissions(self.spark, self.data_dir))
+
+    def valid_responses(self) -> DataFrame:
+        return self._once("silver.valid_responses", lambda: valid_responses(self.spark, self.data_dir))
+
+    def current_answers(self) -> DataFrame:
+        return self._once("silver.current_answers", lambda: history.current_answers(self.valid_responses()))

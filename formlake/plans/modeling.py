@@ -38,15 +38,15 @@ def feature_view_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_view_asof(read_table(spark, data_dir, "predictions"), velocity)
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.submission_scores(inputs.current_answers(spark, data_dir), inputs.valid_submissions(spark, data_dir),
-                                   inputs.questions(spark, data_dir))
+def _scores(staged: inputs.Staged) -> DataFrame:
+    return marts.submission_scores(staged.current_answers(), staged.valid_submissions(),
+                                   inputs.questions(staged.spark, staged.data_dir))
 
 
 def outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn, readiness and risk labels over 90 days after 2026-01-01, written as a table."""
-    labels = features.outcome_labels(inputs.valid_submissions(spark, data_dir), _scores(spark, data_dir),
-                                     LABEL_CUTOFF, LABEL_HORIZON_DAYS)
+    staged = inputs.Staged(spark, data_dir, "labels-inputs")
+    labels = features.outcome_labels(staged.valid_submissions(), _scores(staged), LABEL_CUTOFF, LABEL_HORIZON_DAYS)
     lake = Lakehouse(spark, work_dir(spark, "labels"))
     return lake.materialize(labels, "gold.outcome_labels", mode="overwrite")
 
@@ -58,16 +58,16 @@ def answer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision and recall per model version."""
-    return features.prediction_feedback(read_table(spark, data_dir, "predictions"),
-                                        inputs.valid_submissions(spark, data_dir), _scores(spark, data_dir))
+    staged = inputs.Staged(spark, data_dir, "feedback-inputs")
+    return features.prediction_feedback(read_table(spark, data_dir, "predictions"), staged.valid_submissions(),
+                                        _scores(staged))
 
 
 def publish_to_first_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds from a published template's creation to its first complete submission."""
-    completeness = quality.submission_completeness(
-        inputs.valid_submissions(spark, data_dir), inputs.current_answers(spark, data_dir),
-        inputs.questions(spark, data_dir),
-    )
+    staged = inputs.Staged(spark, data_dir, "completion-inputs")
+    completeness = quality.submission_completeness(staged.valid_submissions(), staged.current_answers(),
+                                                   inputs.questions(spark, data_dir))
     return features.publish_to_first_completion(inputs.templates(spark, data_dir), completeness)
 
 
@@ -82,11 +82,12 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     optimiser's passes do not recompute the feature lineage; the scored rows are
     written in the predictions layout for feedback."""
     predictions = read_table(spark, data_dir, "predictions")
-    valid_subs = inputs.valid_submissions(spark, data_dir)
+    staged = inputs.Staged(spark, data_dir, "model-inputs")
+    valid_subs = staged.valid_submissions()
     velocity = features.submission_velocity(valid_subs, days=30)
     feature_view = features.feature_view_asof(predictions, velocity)
     targets = predictions.select("respondent_id", F.col("as_of").alias("cutoff"), "horizon_days").distinct()
-    labels = features.horizon_labels(valid_subs, _scores(spark, data_dir), targets).select(
+    labels = features.horizon_labels(valid_subs, _scores(staged), targets).select(
         "respondent_id", "cutoff", "churn", "ready", "at_risk"
     )
     lake = Lakehouse(spark, work_dir(spark, "model"))
