@@ -34,8 +34,12 @@ class Lakehouse:
 
     # -- names and places -------------------------------------------------------
     def path(self, table: str) -> str:
-        layer, _, name = table.rpartition(".")
-        return f"{self.root}/{layer or 'default'}/{name}"
+        """``layer.name`` lives at <root>/<layer>/<name>; a further part names a
+        side table inside it (``layer.name._manifest``)."""
+        parts = table.split(".")
+        if len(parts) == 1:
+            parts = ["default"] + parts
+        return "/".join([self.root] + parts)
 
     def checkpoint(self, table: str, purpose: str = "stream") -> str:
         return f"{self.root}/_checkpoints/{table.replace('.', '/')}/{purpose}"

@@ -16,7 +16,7 @@ after a failure rewrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.operators import contract, layers, marts
@@ -38,23 +38,81 @@ def newest_per_answer(events: DataFrame) -> DataFrame:
     return latest.select(*ANSWER_KEY, "cur.*")
 
 
+# Submission ids are ULIDs: ten characters of creation time, then randomness.
+# Their first four characters name a span of about twelve days, so the answers
+# of recent submissions share a few buckets.  Other ids are hashed.
+ULID_PATTERN = r"^[0-9A-HJKMNP-TV-Z]{26}$"
+ULID_PREFIX_CHARS = 4
+HASH_BUCKETS = 64
+MANIFEST = "_manifest"
+
+
+def answer_bucket(submission_id: Column) -> Column:
+    """The bucket of a (submission, question) pair in the current-answer table."""
+    return F.when(submission_id.rlike(ULID_PATTERN), F.substring(submission_id, 1, ULID_PREFIX_CHARS)).otherwise(
+        F.concat(F.lit("h"), F.pmod(F.xxhash64(submission_id), F.lit(HASH_BUCKETS)).cast("string"))
+    )
+
+
+def _manifest(lake: Lakehouse, table: str, before: int | None = None) -> dict[str, int]:
+    """bucket -> batch id holding its current rows, as of the newest manifest
+    (below ``before``).  One row per bucket, so it is small."""
+    latest = lake.read_latest_batch(f"{table}.{MANIFEST}", before=before)
+    if latest is None:
+        return {}
+    return {r["bucket"]: r["version"] for r in latest.collect()}
+
+
+def _bucket_paths(lake: Lakehouse, table: str, manifest: dict[str, int], buckets) -> list[str]:
+    return [f"{lake.path(table)}/batch_id={manifest[b]}/bucket={b}" for b in buckets if b in manifest]
+
+
 def merge_late_updates(lake: Lakehouse, table: str):
     """A foreachBatch function that upserts a batch of contract-valid response
     events into the current-answer table ``table``.
 
-    Each batch writes a new snapshot from the previous one plus the batch, so
-    replaying a batch recomputes the same snapshot.
+    Only the buckets the batch touches are rewritten, each as a new version from
+    its previous version plus the batch's events; a manifest per batch records
+    which version of each bucket is current.  Replaying a batch recomputes the
+    same versions from the same previous manifest, so the merge is idempotent.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        events = contract.valid_responses(batch).select(*CURRENT_COLUMNS, "partition", "offset")
-        previous = lake.read_latest_batch(table, before=batch_id)
-        merged = events if previous is None else previous.unionByName(events)
-        lake.write_batch(newest_per_answer(merged), table, batch_id)
+        spark = batch.sparkSession
+        events = (
+            contract.valid_responses(batch)
+            .select(*CURRENT_COLUMNS, "partition", "offset")
+            .withColumn("bucket", answer_bucket(F.col("submission_id")))
+            .persist()
+        )
+        try:
+            touched = [r["bucket"] for r in events.select("bucket").distinct().collect()]
+            manifest = _manifest(lake, table, before=batch_id)
+            paths = _bucket_paths(lake, table, manifest, touched)
+            merged = events.drop("bucket")
+            if paths:
+                previous = spark.read.schema(events.drop("bucket").schema).parquet(*paths)
+                merged = previous.unionByName(merged)
+            newest = newest_per_answer(merged).withColumn("bucket", answer_bucket(F.col("submission_id")))
+            newest.write.mode("overwrite").partitionBy("bucket").parquet(f"{lake.path(table)}/batch_id={batch_id}")
+            updated = dict(manifest, **{b: batch_id for b in touched})
+            rows = spark.createDataFrame(sorted(updated.items()), "bucket string, version long")
+            lake.write_batch(rows, f"{table}.{MANIFEST}", batch_id)
+        finally:
+            events.unpersist()
 
     return merge
 
 
+def read_current(lake: Lakehouse, table: str) -> DataFrame | None:
+    """The current-answer table as of the newest manifest."""
+    manifest = _manifest(lake, table)
+    if not manifest:
+        return None
+    paths = _bucket_paths(lake, table, manifest, sorted(manifest))
+    return lake.spark.read.parquet(*paths)
+
+
 # -- redeliveries -----------------------------------------------------------------
 DEDUP_COLUMNS = ["submission_id", "question_key", "event_ts", "template_id", "respondent_id", "answer_text",
                  "answer_numeric", "answer_json"]

@@ -62,7 +62,7 @@ def test_late_update_merge_matches_current_answers_for_any_split(spark, scratch)
                  .option("checkpointLocation", lake.checkpoint("silver.current")).trigger(availableNow=True).start())
         await_all([query])
         got = {(r["submission_id"], r["question_key"]): r["answer_text"]
-               for r in lake.read_latest_batch("silver.current").collect()}
+               for r in stateful.read_current(lake, "silver.current").collect()}
         assert got == expected
     assert expected[("s1", "q1")] == "newest" and expected[("s2", "q1")] == "y"
 
@@ -92,3 +92,23 @@ def test_event_ingestion_counts(spark, data_root):
     resps = read_table(spark, d, "response_messages").count()
     assert counts == {"bronze.assessment_submissions_raw": subs, "bronze.assessment_responses_raw": resps,
                       "silver.fact_assessment_submission": subs, "silver.fact_assessment_response": resps}
+
+
+def test_late_update_merge_rewrites_only_touched_buckets(spark, scratch):
+    import os
+
+    # Made-up ULID-shaped submission ids from two different twelve-day spans.
+    old_id, new_id = "01JH1RYMYK6068T18B5R5JT9M2", "01KT1RYMYK6068T18B5R5JT9M2"
+    first = records(spark, [response(old_id, "q1", T0, text="a"), response(new_id, "q1", T0, text="b")])
+    second = records(spark, [response(new_id, "q1", T0 + dt.timedelta(hours=1), text="c")], start_offset=2)
+    folder = _split_topic(spark, scratch, [first, second])
+    lake = Lakehouse(spark, f"{scratch}/lake", register=False)
+    stream = TopicSources(folder, folder, max_files_per_trigger=1).read(spark, "responses")
+    query = (stream.writeStream.foreachBatch(stateful.merge_late_updates(lake, "silver.current"))
+             .option("checkpointLocation", lake.checkpoint("silver.current")).trigger(availableNow=True).start())
+    await_all([query])
+    got = {r["submission_id"]: r["answer_text"] for r in stateful.read_current(lake, "silver.current").collect()}
+    assert got == {old_id: "a", new_id: "c"}
+    batches = sorted(p for p in os.listdir(lake.path("silver.current")) if p.startswith("batch_id="))
+    last = [p for p in os.listdir(f"{lake.path('silver.current')}/{batches[-1]}") if p.startswith("bucket=")]
+    assert last == ["bucket=01KT"]
