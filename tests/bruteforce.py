@@ -635,3 +635,152 @@ def drift(current, questions, floor=1e-6):
             psi += (pc - pb) * math.log(pc / pb)
         out[key] = (nb, nc, len(labels_), psi)
     return out
+
+
+def intake_overview(requests, templates):
+    ids = {t["template_id"] for t in templates}
+    seen, groups = set(), defaultdict(lambda: [0, [], set()])
+    for r in requests:
+        if r["request_id"] in seen:
+            continue
+        seen.add(r["request_id"])
+        if not submission_accepted(r["body"], ids):
+            continue
+        doc = json.loads(r["body"])
+        for a in doc["answers"]:
+            g = groups[(doc["template_id"], a["question_key"])]
+            g[0] += 1
+            n = a.get("answer_numeric")
+            if n is not None:
+                g[1].append(_lax_int(n))
+            g[2].add(doc["respondent_id"])
+    return {k: (v[0], (sum(v[1]) / len(v[1])) if v[1] else None, len(v[2])) for k, v in groups.items()}
+
+
+def dim_time(subs_events):
+    lo = min(e["event_ts"].date() for e in subs_events)
+    hi = max(e["event_ts"].date() for e in subs_events)
+    out = {}
+    d = lo
+    while d <= hi:
+        iso_year, iso_week, dow = d.isocalendar()
+        out[d] = (d.year, (d.month - 1) // 3 + 1, d.month, dt.date(d.year, d.month, 1), iso_year, iso_week, dow)
+        d += dt.timedelta(days=1)
+    return out
+
+
+def dim_respondent(subs):
+    by = defaultdict(list)
+    for sid, s in subs.items():
+        by[s["respondent_id"]].append(s)
+    return {r: (min(s["event_ts"] for s in ss), max(s["event_ts"] for s in ss), len(ss),
+                len({s["template_id"] for s in ss}), month_start(min(s["event_ts"] for s in ss).date()))
+            for r, ss in by.items()}
+
+
+def feedback(predictions, subs, scores):
+    latest = {}
+    for p in predictions:
+        key = (p["model_version"], p["respondent_id"], p["as_of"])
+        if key not in latest or (p["scored_at"], p["prediction_id"]) > (latest[key]["scored_at"], latest[key]["prediction_id"]):
+            latest[key] = p
+    cache = {}
+    counts = defaultdict(lambda: [0, 0, 0, 0])
+    for p in latest.values():
+        if p["predicted"] is None:
+            continue
+        cut = naive_utc(p["as_of"])
+        key = (cut, p["horizon_days"])
+        if key not in cache:
+            cache[key] = labels(subs, scores, cut, p["horizon_days"])
+        lab = cache[key].get(p["respondent_id"])
+        if lab is None:
+            continue
+        actual = {"churn": lab[0], "ready": lab[2], "at_risk": lab[3]}[p["target"]]
+        if actual is None:
+            continue
+        c = counts[p["model_version"]]
+        c[0 if p["predicted"] and actual else 1 if p["predicted"] else 2 if not actual else 3] += 1
+    return {m: (tp, fp, tn, fn, tp / (tp + fp) if tp + fp else None, tp / (tp + fn) if tp + fn else None)
+            for m, (tp, fp, tn, fn) in counts.items()}
+
+
+def first_completion(templates, subs, comp):
+    out = {}
+    for t in templates:
+        if t["status"] != "published":
+            continue
+        created = naive_utc(t["created_at"])
+        times = [s["event_ts"] for sid, s in subs.items()
+                 if s["template_id"] == t["template_id"] and comp[sid][2] and s["event_ts"] >= created]
+        first = min(times) if times else None
+        out[t["template_id"]] = (first, None if first is None else (first - created).total_seconds())
+    return out
+
+
+def required_nulls(data_dir):
+    out = set()
+    for kind, table, cols in (("s", "submission_messages", ["event_type", "event_time", "submission_id", "template_id",
+                                                            "respondent_id", "channel", "answer_count"]),
+                              ("r", "response_messages", ["event_type", "event_time", "submission_id", "template_id",
+                                                          "respondent_id", "question_key"])):
+        for rec in load(data_dir, table):
+            text = decode(rec["value"])
+            try:
+                obj = json.loads(text) if text is not None else None
+            except ValueError:
+                obj = None
+            if not isinstance(obj, dict):
+                obj = {}
+            for c in cols:
+                v = obj.get(c)
+                if c == "answer_count":
+                    bad = not (is_int(v) and INT32[0] <= v <= INT32[1])
+                else:
+                    bad = v is None
+                if bad:
+                    out.add((rec["topic"], rec["partition"], rec["offset"], c))
+    return out
+
+
+def retried(requests):
+    seen, groups = set(), defaultdict(list)
+    for r in requests:
+        if r["request_id"] in seen:
+            continue
+        seen.add(r["request_id"])
+        doc, ok = strict_json(r["body"])
+        if not ok or not isinstance(doc, dict):
+            continue
+        groups[compact(doc)].append((naive_utc(r["received_at"]), r["request_id"]))
+    return {min(v)[1]: (len(v), min(v)[0], max(v)[0]) for v in groups.values() if len(v) >= 2}
+
+
+def answer_checks(current, subs, questions):
+    q = {(x["template_id"], x["question_key"]): x for x in questions}
+    slot = {"text": "answer_text", "single_select": "answer_text", "number": "answer_numeric",
+            "rating": "answer_numeric", "boolean": "answer_json", "multi_select": "answer_json"}
+    out = set()
+    for (sid, qk), a in current.items():
+        qq = q.get((a["template_id"], qk))
+        if qq is None:
+            out.add((sid, qk, "unknown_key"))
+            continue
+        t = qq["question_type"]
+        if any(a[c] is not None for c in ("answer_text", "answer_numeric", "answer_json") if c != slot[t]):
+            out.add((sid, qk, "wrong_slot"))
+        labels_ = [o.get("label") for o in json.loads(qq["options_json"])["options"]] if qq["options_json"] else []
+        if t == "single_select" and a["answer_text"] is not None and a["answer_text"] not in labels_:
+            out.add((sid, qk, "option_not_offered"))
+        if t == "multi_select" and a["answer_json"] is not None:
+            v = json.loads(a["answer_json"])
+            items = v if isinstance(v, list) else v.get("value") if isinstance(v, dict) else None
+            if isinstance(items, list) and any(not isinstance(x, str) or x not in labels_ for x in items):
+                out.add((sid, qk, "option_not_offered"))
+        if t == "rating" and a["answer_numeric"] is not None and not 1 <= a["answer_numeric"] <= 5:
+            out.add((sid, qk, "rating_out_of_range"))
+    for sid, s in subs.items():
+        for (tid, qk), qq in q.items():
+            if tid == s["template_id"] and qq["required"] and not ((sid, qk) in current and current[(sid, qk)]["answered"]):
+                out.add((sid, qk, "missing_required"))
+    return out
