@@ -145,6 +145,34 @@ def respondent_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes
     ).drop("_session")
 
 
+def scd2(changes: DataFrame, key: list[str], attrs: list[str], ts: str, present: str | None = None) -> DataFrame:
+    """Collapse a change log into slowly changing rows with half-open validity.
+
+    ``changes`` holds one record per key and time.  Consecutive records with equal
+    attributes (nulls equal) form one row from the first record's time to the
+    time of the next differing record.  With ``present``, a record whose flag is
+    false closes the open row without starting one.  Ties in time are ordered by
+    the remaining columns of the key, so the result is deterministic.
+    """
+    w = Window.partitionBy(*key).orderBy(ts)
+    here = F.col(present) if present else F.lit(True)
+    prev_here = F.lag(here).over(w)
+    this_attrs = F.struct(*[F.col(a) for a in attrs])
+    prev_attrs = F.struct(*[F.lag(a).over(w) for a in attrs])
+    opens = here & (prev_here.isNull() | ~prev_here | ~this_attrs.eqNullSafe(prev_attrs))
+    closes = ~here & F.coalesce(prev_here, F.lit(False))
+    marked = changes.withColumn("_opens", opens).withColumn("_closes", closes)
+    boundaries = marked.filter(F.col("_opens") | F.col("_closes"))
+    rows = boundaries.withColumn("valid_to", F.lead(ts).over(w)).filter("_opens")
+    return rows.select(
+        *key,
+        F.col(ts).alias("valid_from"),
+        "valid_to",
+        *attrs,
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
 def question_scd2(templates: DataFrame, questions: DataFrame) -> DataFrame:
     """Each question's definition across the versions of a template name as
     slowly changing rows with half-open validity ranges.
@@ -156,31 +184,19 @@ def question_scd2(templates: DataFrame, questions: DataFrame) -> DataFrame:
     attrs = ["prompt", "question_type", "required", "options_json", "section_key"]
     versions = templates.select("template_id", "name", "created_at")
     # Every (name, question_key) against every version of that name; a version
-    # without the question yields a gap row.  Names have few versions and
-    # templates few questions, so this grid is small.
+    # without the question is a record with the presence flag off.  Names have
+    # few versions and templates few questions, so this grid is small.
     keys = questions.join(versions, "template_id").select("name", "question_key").distinct()
     grid = keys.join(versions, "name")
     records = grid.join(
         questions.select("template_id", "question_key", *attrs), ["template_id", "question_key"], "left"
     ).withColumn("_present", F.col("prompt").isNotNull())
-
-    w = Window.partitionBy("name", "question_key").orderBy("created_at", "template_id")
-    prev_attrs = F.struct(*[F.lag(a).over(w) for a in attrs])
-    prev_present = F.lag("_present").over(w)
-    this_attrs = F.struct(*[F.col(a) for a in attrs])
-    changed = F.col("_present") & (
-        prev_present.isNull() | ~prev_present | ~this_attrs.eqNullSafe(prev_attrs)
-    )
-    closes = ~F.col("_present") & F.coalesce(prev_present, F.lit(False))
-    marked = records.withColumn("_opens", changed).withColumn("_closes", closes)
-    boundaries = marked.filter(F.col("_opens") | F.col("_closes"))
-    wb = Window.partitionBy("name", "question_key").orderBy("created_at", "template_id")
-    rows = boundaries.withColumn("valid_to", F.lead("created_at").over(wb)).filter("_opens")
-    return rows.select(
-        "name",
-        "question_key",
-        F.col("created_at").alias("valid_from"),
-        "valid_to",
-        *attrs,
-        F.col("valid_to").isNull().alias("is_current"),
+    # Versions created at the same instant are ordered by template id.
+    ordered = records.withColumn("_at", F.struct("created_at", "template_id"))
+    out = scd2(ordered, ["name", "question_key"], attrs, "_at", present="_present")
+    return out.select(
+        "name", "question_key",
+        F.col("valid_from.created_at").alias("valid_from"),
+        F.col("valid_to.created_at").alias("valid_to"),
+        *attrs, "is_current",
     )

@@ -108,12 +108,20 @@ def rating_answers(current: DataFrame, questions: DataFrame) -> DataFrame:
     return current.join(ratings, GROUP_KEY).filter(F.col("answer_numeric").between(1, 5))
 
 
-def submission_scores(current: DataFrame, valid_submissions: DataFrame, questions: DataFrame) -> DataFrame:
+def submission_scores(current: DataFrame, valid_submissions: DataFrame, questions: DataFrame,
+                      weights: DataFrame | None = None) -> DataFrame:
     """Per submission: the mean of its 1-5 rating answers scaled to 0-100, null
-    without ratings."""
-    per_submission = rating_answers(current, questions).groupBy("submission_id").agg(
+    without ratings.  ``weights`` (template_id, question_key, weight) weighs the
+    mean; questions without a weight count 1."""
+    ratings = rating_answers(current, questions)
+    if weights is not None:
+        ratings = ratings.join(broadcast_if_small(weights.select(*GROUP_KEY, "weight")), GROUP_KEY, "left")
+        weight = F.coalesce(F.col("weight").cast("double"), F.lit(1.0))
+    else:
+        weight = F.lit(1.0)
+    per_submission = ratings.withColumn("_w", weight).groupBy("submission_id").agg(
         F.count(F.lit(1)).alias("rating_count"),
-        F.avg("answer_numeric").alias("_mean"),
+        F.try_divide(F.sum(F.col("answer_numeric") * F.col("_w")), F.sum("_w")).alias("_mean"),
     )
     subs = submissions_once(valid_submissions).select("submission_id", "template_id", "respondent_id")
     return subs.join(per_submission, "submission_id", "left").select(

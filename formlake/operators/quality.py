@@ -39,6 +39,23 @@ REQUIRED_COLUMNS = {
 }
 
 
+# -- generic constraints ----------------------------------------------------------
+def check_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with a null in any of ``cols``, with the list of null columns."""
+    nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
+    return df.withColumn("null_columns", nulls).filter(F.size("null_columns") > 0)
+
+
+def check_accepted_values(df: DataFrame, col: str, values) -> DataFrame:
+    """Rows whose ``col`` is null or not one of ``values`` (exact match)."""
+    return df.filter(~F.coalesce(F.col(col).isin(*values), F.lit(False)))
+
+
+def check_orphans(child: DataFrame, parent: DataFrame, on: list[str]) -> DataFrame:
+    """Child rows with no parent row on the key columns ``on``."""
+    return child.join(parent.select(*on).distinct(), on, "left_anti")
+
+
 # -- not null -------------------------------------------------------------------
 def silver_with_position(records: DataFrame, kind: str) -> DataFrame:
     """Silver rows of a topic next to the record's topic, partition and offset."""

@@ -96,6 +96,12 @@ class Lakehouse:
                 self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(table))
             self.register(table)
 
+    def drop_core_tables(self) -> None:
+        """Remove the four operational tables from the catalog.  They are external
+        tables, so their files stay where they are."""
+        for name in CORE_TABLES:
+            self.spark.sql(f"DROP TABLE IF EXISTS core.{name}")
+
     # -- versioned writes for foreachBatch ---------------------------------------
     def write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
         """Write one micro-batch's output to its own ``batch_id=N`` folder.  A rerun
