@@ -25,10 +25,14 @@ EVENT_COLUMNS = ["event_ts", "submission_id", "template_id", "respondent_id", "q
                  "answer_text", "answer_numeric", "answer_json"]
 
 
-def distinct_events(valid_responses: DataFrame, *, partition_by_answer: bool = True) -> DataFrame:
+def distinct_events(valid_responses: DataFrame, *, partition_by_answer: bool = True,
+                    positions: bool = True) -> DataFrame:
     """Collapse redeliveries: rows equal in every column but partition and offset
-    become one event carrying the first and the last of their positions."""
+    become one event carrying the first and the last of their positions.  Without
+    ``positions`` it is a plain distinct, which hash-aggregates instead of sorting."""
     src = valid_responses.repartition(*ANSWER_KEY) if partition_by_answer else valid_responses
+    if not positions:
+        return src.select(*EVENT_COLUMNS).distinct()
     return src.groupBy(*EVENT_COLUMNS).agg(
         F.min(F.struct("partition", "offset")).alias("first_pos"),
         F.max(F.struct("partition", "offset")).alias("last_pos"),

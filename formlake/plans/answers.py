@@ -20,7 +20,10 @@ def current_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def respondent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's answer activity split into sessions by 30 minutes of inactivity."""
-    return history.respondent_sessions(inputs.distinct_response_events(spark, data_dir), gap_minutes=30)
+    # The sessions join a per-hour summary back to the events it summarises, so
+    # the events are written once and both sides read them.
+    staged = inputs.Staged(spark, data_dir, "sessions-inputs")
+    return history.respondent_sessions(staged.distinct_response_events(), gap_minutes=30)
 
 
 def fact_question_metric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +42,10 @@ def submission_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per template question, the share of the template's submissions that answered it."""
+    staged = inputs.Staged(spark, data_dir, "completion-rate-inputs")
     return marts.question_completion_rates(
         inputs.current_answers(spark, data_dir),
-        inputs.valid_submissions(spark, data_dir),
+        staged.valid_submissions(),
         inputs.questions(spark, data_dir),
     )
 

@@ -81,5 +81,6 @@ def submission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each submission answered every required question of its template."""
-    return quality.submission_completeness(inputs.valid_submissions(spark, data_dir),
-                                           inputs.current_answers(spark, data_dir), inputs.questions(spark, data_dir))
+    staged = inputs.Staged(spark, data_dir, "completeness-inputs")
+    return quality.submission_completeness(staged.valid_submissions(), inputs.current_answers(spark, data_dir),
+                                           inputs.questions(spark, data_dir))

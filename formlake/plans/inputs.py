@@ -55,7 +55,8 @@ def current_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_response_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.distinct_events(valid_responses(spark, data_dir))
+    """Contract-valid response events with redeliveries collapsed (no positions)."""
+    return history.distinct_events(valid_responses(spark, data_dir), partition_by_answer=False, positions=False)
 
 
 class Staged:
@@ -89,3 +90,7 @@ class Staged:
 
     def current_answers(self) -> DataFrame:
         return self._once("silver.current_answers", lambda: history.current_answers(self.valid_responses()))
+
+    def distinct_response_events(self) -> DataFrame:
+        return self._once("silver.distinct_response_events",
+                          lambda: distinct_response_events(self.spark, self.data_dir))

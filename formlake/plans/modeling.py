@@ -29,7 +29,8 @@ def multi_select_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohort adoption of organisations."""
-    return features.cohort_adoption(inputs.valid_submissions(spark, data_dir))
+    staged = inputs.Staged(spark, data_dir, "cohort-inputs")
+    return features.cohort_adoption(staged.valid_submissions())
 
 
 def feature_view_asof(spark: SparkSession, data_dir: str) -> DataFrame:
