@@ -784,3 +784,148 @@ def answer_checks(current, subs, questions):
             if tid == s["template_id"] and qq["required"] and not ((sid, qk) in current and current[(sid, qk)]["answered"]):
                 out.add((sid, qk, "missing_required"))
     return out
+
+
+# -- parses, catalogue, privacy, forms and intake outputs ---------------------------
+def _permissive(rec):
+    text = decode(rec["value"])
+    try:
+        obj = json.loads(text) if text is not None else None
+    except ValueError:
+        obj = None
+    return obj if isinstance(obj, dict) else None
+
+
+def _text_of(v):
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return compact(v) if isinstance(v, (dict, list)) else str(v)
+
+
+def silver_submissions(data_dir):
+    out = Counter()
+    for rec in load(data_dir, "submission_messages"):
+        o = _permissive(rec)
+        if o is None:
+            out[(None,) * 8] += 1
+            continue
+        ac = o.get("answer_count")
+        md = o.get("metadata")
+        md = tuple(sorted((k, v if isinstance(v, str) else None if v is None else compact(v)) for k, v in md.items())) \
+            if isinstance(md, dict) else None
+        out[tuple(_text_of(o.get(k)) for k in ("event_type", "event_time", "submission_id", "template_id",
+                                                  "respondent_id", "channel"))
+            + (ac if is_int(ac) and INT32[0] <= ac <= INT32[1] else None, md)] += 1
+    return out
+
+
+def lossless_texts(data_dir):
+    out = Counter()
+    for rec in load(data_dir, "response_messages"):
+        o = _permissive(rec)
+        v = None if o is None else o.get("answer_json")
+        out[None if v is None else compact(v)] += 1
+    return out
+
+
+def dim_question_labels(questions):
+    return {q["question_id"]: None if q["options_json"] is None else
+            [o.get("label") for o in json.loads(q["options_json"])["options"]] for q in questions}
+
+
+def nested_templates(templates, questions):
+    by = defaultdict(list)
+    for q in questions:
+        by[q["template_id"]].append(q)
+    return {t["template_id"]: [q["question_key"] for q in sorted(by.get(t["template_id"], []),
+                                                                  key=lambda q: (q["ordinal"], q["question_key"]))]
+            for t in templates}
+
+
+def delete_cascade(templates, questions, vs):
+    used = {s["template_id"] for s in vs}
+    out = {}
+    for t in templates:
+        if t["status"] != "archived":
+            continue
+        blocked = t["template_id"] in used
+        out[t["template_id"]] = (blocked, 0 if blocked else sum(1 for q in questions if q["template_id"] == t["template_id"]))
+    return out
+
+
+def vault_contacts(vs):
+    best = {}
+    for s in vs:
+        md = json.loads(s["metadata"]) if s["metadata"] else None
+        c = md.get("contact") if isinstance(md, dict) else None
+        name = c.get("name") if isinstance(c, dict) and isinstance(c.get("name"), str) else None
+        email = c.get("email") if isinstance(c, dict) and isinstance(c.get("email"), str) else None
+        key = (s["event_ts"], s["partition"], s["offset"])
+        r = s["respondent_id"]
+        if r not in best:
+            best[r] = (None, None, None)
+        if (name or email) and (best[r][0] is None or key > best[r][0]):
+            best[r] = (key, name, email)
+    return {r: v[1:] for r, v in best.items()}
+
+
+def encode(edits):
+    latest = latest_form_values(edits)
+    fl = folds(edits)
+    out = {}
+    for k, (vj, _, _) in latest.items():
+        v = json.loads(vj)
+        if isinstance(v, bool):
+            out[k] = (None, None, {"value": v})
+        elif isinstance(v, (int, float)):
+            out[k] = (None, float(v), None)
+        elif isinstance(v, str):
+            out[k] = (v, None, None)
+        else:
+            out[k] = (None, None, None)
+    for k, sel in fl.items():
+        out[k] = (None, None, {"value": sel})
+    return out
+
+
+def assemble(edits, questions):
+    enc = encode(edits)
+    drafts_ = {}
+    for e in edits:
+        d = drafts_.setdefault(e["draft_id"], [e["template_id"], e["respondent_id"]])
+        d[0], d[1] = min(d[0], e["template_id"]), min(d[1], e["respondent_id"])
+    by_t = defaultdict(list)
+    for q in questions:
+        by_t[q["template_id"]].append(q)
+    out = {}
+    for d, (tid, rid) in drafts_.items():
+        qs = sorted(by_t.get(tid, []), key=lambda q: (q["ordinal"], q["question_key"]))
+        if not qs:
+            continue
+        out[d] = (tid, rid, [(q["question_key"],) + enc.get((d, q["question_key"]), (None, None, None)) for q in qs])
+    return out
+
+
+def drafts_overview(edits, questions, templates):
+    ids = {t["template_id"] for t in templates}
+    last = {}
+    for e in edits:
+        last[e["draft_id"]] = max(last.get(e["draft_id"], naive_utc(e["edited_at"])), naive_utc(e["edited_at"]))
+    groups, counts = defaultdict(lambda: [0, [], set()]), defaultdict(lambda: [0, 0])
+    for d, (tid, rid, answers) in assemble(edits, questions).items():
+        ok = tid in ids and len(rid) <= 120 and all(n is None or float(n).is_integer() for _, _, n, _ in answers)
+        counts[tid][0 if ok else 1] += 1
+        if not ok:
+            continue
+        for qk, text, num, js in answers:
+            g = groups[(tid, qk)]
+            g[0] += 1
+            if num is not None:
+                g[1].append(int(num))
+            g[2].add(rid)
+    return {k: (v[0], (sum(v[1]) / len(v[1])) if v[1] else None, len(v[2])) + tuple(counts[k[0]])
+            for k, v in groups.items()}
