@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formlake.functions import utc_date
 from formlake.operators import contract, layers, marts
 from formlake.operators.history import ANSWER_KEY
 from formlake.sources.lakehouse import Lakehouse
@@ -175,14 +176,28 @@ def metrics_events(rows: DataFrame) -> DataFrame:
 
 def publish_window_metrics(lake: Lakehouse, items_table: str, topic_table: str):
     """A foreachBatch function: store the batch's window items, then publish the
-    current counts of every window the batch touched to the metrics topic."""
+    current counts of every window the batch touched to the metrics topic.
+
+    Items are stored per batch and per UTC day of the window, and the recount
+    reads only the days the batch touched.  The watermark keeps those days
+    recent, so a batch reads a few days of items, not the whole history.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        lake.write_batch(batch, items_table, batch_id)
+        items = batch.withColumn("window_day", utc_date("window_start"))
+        items.write.mode("overwrite").partitionBy("window_day").parquet(
+            f"{lake.path(items_table)}/batch_id={batch_id}"
+        )
+        days = [r["window_day"] for r in items.select("window_day").distinct().collect()]
+        if not days:
+            return
         touched = batch.select("template_id", "window_start").distinct()
-        items = lake.read_batches(items_table).filter(F.col("batch_id") <= batch_id)
-        counts = window_counts(items.join(touched, ["template_id", "window_start"], "left_semi"))
-        lake.write_batch(metrics_events(counts), topic_table, batch_id)
+        stored = (
+            lake.read_batches(items_table)
+            .filter(F.col("window_day").isin(days) & (F.col("batch_id") <= batch_id))
+            .join(touched, ["template_id", "window_start"], "left_semi")
+        )
+        lake.write_batch(metrics_events(window_counts(stored)), topic_table, batch_id)
 
     return publish
 

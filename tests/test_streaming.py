@@ -112,3 +112,39 @@ def test_late_update_merge_rewrites_only_touched_buckets(spark, scratch):
     batches = sorted(p for p in os.listdir(lake.path("silver.current")) if p.startswith("batch_id="))
     last = [p for p in os.listdir(f"{lake.path('silver.current')}/{batches[-1]}") if p.startswith("bucket=")]
     assert last == ["bucket=01KT"]
+
+
+def test_window_metrics_do_not_depend_on_batches(spark, scratch):
+    from builders import submission
+
+    def run(tag, frames_subs, frames_resps):
+        base = f"{scratch}/{tag}"
+        subs_dir = _split_topic(spark, f"{base}/s", frames_subs)
+        resp_dir = _split_topic(spark, f"{base}/r", frames_resps)
+        lake = Lakehouse(spark, f"{base}/lake", register=False)
+        sources = TopicSources(subs_dir, resp_dir, max_files_per_trigger=1)
+        items = stateful.window_items(sources.read(spark, "submissions"), sources.read(spark, "responses"))
+        query = (items.writeStream.outputMode("update")
+                 .foreachBatch(stateful.publish_window_metrics(lake, "gold.items", "topics.metrics"))
+                 .option("checkpointLocation", lake.checkpoint("topics.metrics")).trigger(availableNow=True).start())
+        await_all([query])
+        import json
+        latest = {}
+        for r in lake.read_batches("topics.metrics").collect():
+            m = json.loads(r["value"])
+            key = (m["template_id"], m["window_start"])
+            if key not in latest or r["batch_id"] > latest[key][0]:
+                latest[key] = (r["batch_id"], m["submissions"], m["answers"])
+        return {k: v[1:] for k, v in latest.items()}
+
+    t = T0
+    subs = [submission(f"s{i}", t + dt.timedelta(minutes=20 * i), 1) for i in range(6)]
+    resps = [response(f"s{i}", "q1", t + dt.timedelta(minutes=20 * i)) for i in range(6)]
+    resps.append(response("s0", "q1", t))  # redelivery
+    all_subs = records(spark, subs, topic="assessment.submissions")
+    all_resps = records(spark, resps)
+    one = run("one", [all_subs], [all_resps])
+    halves = run("two", [all_subs.filter("offset < 3"), all_subs.filter("offset >= 3")],
+                 [all_resps.filter("offset < 3"), all_resps.filter("offset >= 3")])
+    assert one == halves
+    assert sum(v[0] for v in one.values()) == 6 and sum(v[1] for v in one.values()) == 6
