@@ -148,3 +148,30 @@ def test_window_metrics_do_not_depend_on_batches(spark, scratch):
                  [all_resps.filter("offset < 3"), all_resps.filter("offset >= 3")])
     assert one == halves
     assert sum(v[0] for v in one.values()) == 6 and sum(v[1] for v in one.values()) == 6
+
+
+def test_streaming_intake_receipts_once_per_request(spark, scratch):
+    import json
+
+    from formlake.sources.tables import read_requests
+    from formlake.streaming import intake as stream_intake
+
+    # Made-up request documents; the second file repeats req-1 and adds req-3.
+    body = json.dumps({"template_id": "tpl-a", "respondent_id": "org-1", "answers": []})
+    schema = "request_id string, received_at timestamp, body string"
+    first = spark.createDataFrame([("req-1", T0, body), ("req-2", T0, "{broken")], schema)
+    second = spark.createDataFrame([("req-1", T0, body), ("req-3", T0 + dt.timedelta(seconds=5), body)], schema)
+    folder = f"{scratch}/requests"
+    for df in (first, second):
+        df.coalesce(1).write.mode("append").parquet(folder)
+    lake = Lakehouse(spark, f"{scratch}/lake", register=False)
+    templates = spark.createDataFrame([("tpl-a",)], "template_id string")
+    stream = stream_intake.first_sightings(read_requests(spark, folder, streaming=True, max_files_per_trigger=1))
+    for _ in range(2):  # a restart from the checkpoint writes nothing new
+        query = (stream.writeStream.foreachBatch(stream_intake.intake_batches(lake, templates))
+                 .option("checkpointLocation", lake.checkpoint("intake")).trigger(availableNow=True).start())
+        await_all([query])
+    receipts = {r["request_id"]: r for r in stream_intake.receipts(lake).collect()}
+    assert sorted(receipts) == ["req-1", "req-2", "req-3"]
+    assert receipts["req-2"]["status"] == "rejected"
+    assert lake.read_batches("core.submissions").count() == 2
