@@ -14,18 +14,10 @@ the same code runs on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.functions import (
-    compact_json,
-    decode_utf8,
-    is_valid_utf8,
-    json_kind,
-    member,
-    parse_event_time,
-    parse_json,
-)
+from formlake.functions import decode_utf8, is_valid_utf8, parse_json
 from formlake.schemas import INT32_MAX, INT32_MIN, RESPONSE_EVENT, RESPONSES_TOPIC, SUBMITTED_EVENT, SUBMISSIONS_TOPIC
 
 KINDS = {
@@ -40,8 +32,14 @@ VALID_RESPONSE_COLUMNS = ["partition", "offset", "event_ts", "submission_id", "t
                           "question_key", "answer_text", "answer_numeric", "answer_json"]
 
 
-def _rule(failed: Column, code: str) -> Column:
-    return F.when(failed, F.lit(code))
+def _kind_sql(col: str) -> str:
+    """SQL for the JSON kind of a variant column (see ``functions.json_kind``)."""
+    schema = f"schema_of_variant({col})"
+    return (f"CASE WHEN startswith({schema}, 'OBJECT') THEN 'OBJECT' WHEN startswith({schema}, 'ARRAY') THEN 'ARRAY' "
+            f"WHEN startswith({schema}, 'DECIMAL') THEN 'DECIMAL' ELSE {schema} END")
+
+
+ISO_LOCAL_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$'"
 
 
 def check_events(records: DataFrame, kind: str) -> DataFrame:
@@ -52,11 +50,14 @@ def check_events(records: DataFrame, kind: str) -> DataFrame:
 
     The value is decoded and parsed once, and each member is extracted once, in
     successive projections; the optimizer keeps an expensive expression that is
-    used many times computed once instead of inlining it into every rule.
+    used many times computed once instead of inlining it into every rule.  The
+    rules are SQL expressions, so building the plan costs a few calls to the JVM
+    rather than one per sub-expression.
     """
     topic_name, event_type, id_members = KINDS[kind]
     extra = ("answer_count", "metadata") if kind == "submissions" else ("answer_numeric", "answer_text", "answer_json")
     names = ("event_type", "event_time") + id_members + extra
+    strings = ("event_type", "event_time") + id_members + (("answer_text",) if kind == "responses" else ())
 
     decoded = records.select(
         F.coalesce(F.col("topic"), F.lit(topic_name)).alias("topic"),
@@ -74,88 +75,74 @@ def check_events(records: DataFrame, kind: str) -> DataFrame:
         "*",
         F.when(F.col("_v").isNotNull(), F.col("raw_payload").rlike(r"^\s*\{")).alias("_is_object"),
         F.when(F.col("_v").isNull(), F.json_object_keys("raw_payload")).alias("_keys"),
-        *[member(F.col("_v"), n).alias(f"_m_{n}") for n in names],
+    ).selectExpr("*", *[f"try_variant_get(_v, '$.{n}', 'variant') AS _m_{n}" for n in names])
+    kinds = members.selectExpr("*", *[f"{_kind_sql(f'_m_{n}')} AS _k_{n}" for n in names])
+    typed = kinds.selectExpr(
+        "*",
+        *[f"CASE WHEN _k_{n} = 'STRING' THEN try_variant_get(_m_{n}, '$', 'string') END AS _s_{n}" for n in strings],
+    ).selectExpr(
+        "*",
+        f"CASE WHEN _s_event_time RLIKE {ISO_LOCAL_SQL} THEN try_to_timestamp(concat(_s_event_time, 'Z')) END"
+        " AS _event_ts",
     )
-    kinds = members.select("*", *[json_kind(F.col(f"_m_{n}")).alias(f"_k_{n}") for n in names])
-
-    def m(n: str) -> Column:
-        return F.col(f"_m_{n}")
 
-    def k(n: str) -> Column:
-        return F.col(f"_k_{n}")
+    def non_empty(n: str) -> str:
+        return f"(_s_{n} IS NOT NULL AND length(_s_{n}) > 0)"
 
-    def string_of(n: str) -> Column:
-        return F.when(k(n) == "STRING", F.try_variant_get(m(n), "$", "string"))
+    def absent_or_null(n: str) -> str:
+        return f"(_m_{n} IS NULL OR _k_{n} = 'VOID')"
 
-    typed = kinds.select(
-        "*",
-        *[string_of(n).alias(f"_s_{n}") for n in ("event_type", "event_time") + id_members],
-        *([string_of("answer_text").alias("_s_answer_text")] if kind == "responses" else []),
-    ).withColumn("_event_ts", parse_event_time(F.col("_s_event_time")))
-
-    def non_empty(n: str) -> Column:
-        s = F.col(f"_s_{n}")
-        return s.isNotNull() & (F.length(s) > 0)
-
-    def absent_or_null(n: str) -> Column:
-        return m(n).isNull() | (k(n) == "VOID")
+    def integer(n: str, low: int, high: int) -> str:
+        value = f"try_variant_get(_m_{n}, '$', 'bigint')"
+        return f"CASE WHEN _k_{n} = 'BIGINT' AND {value} BETWEEN {low} AND {high} THEN CAST({value} AS INT) END"
 
     member_rules = [
-        _rule(F.coalesce(F.col("_s_event_type") != F.lit(event_type), F.lit(True)), "bad_event_type"),
-        _rule(F.col("_event_ts").isNull(), "bad_event_time"),
-    ]
-    member_rules += [_rule(~non_empty(n), f"bad_{n}") for n in id_members]
+        f"CASE WHEN coalesce(_s_event_type <> '{event_type}', true) THEN 'bad_event_type' END",
+        "CASE WHEN _event_ts IS NULL THEN 'bad_event_time' END",
+    ] + [f"CASE WHEN NOT {non_empty(n)} THEN 'bad_{n}' END" for n in id_members]
     if kind == "submissions":
-        count = F.when(k("answer_count") == "BIGINT", F.try_variant_get(m("answer_count"), "$", "bigint"))
-        answer_count = F.when(count.between(0, INT32_MAX), count.cast("int"))
-        member_rules.append(_rule(answer_count.isNull(), "bad_answer_count"))
+        typed_value = integer("answer_count", 0, INT32_MAX)
+        member_rules.append(f"CASE WHEN ({typed_value}) IS NULL THEN 'bad_answer_count' END")
     else:
-        n = F.when(k("answer_numeric") == "BIGINT", F.try_variant_get(m("answer_numeric"), "$", "bigint"))
-        answer_numeric = F.when(n.between(INT32_MIN, INT32_MAX), n.cast("int"))
-        member_rules.append(_rule(~absent_or_null("answer_numeric") & answer_numeric.isNull(), "bad_answer_numeric"))
-        member_rules.append(_rule(~absent_or_null("answer_text") & (k("answer_text") != "STRING"), "bad_answer_text"))
-
-    duplicate_names = F.coalesce(F.size(F.array_distinct("_keys")) < F.size("_keys"), F.lit(False))
-    not_null = ~F.col("_null_value")
-    top_rules = F.array(
-        _rule(F.col("_null_value"), "null_value"),
-        _rule(F.col("_bad_utf8"), "invalid_utf8"),
-        _rule(not_null & duplicate_names, "duplicate_member"),
-        _rule(not_null & ~duplicate_names & F.col("_v").isNull(), "malformed_json"),
-        _rule(F.col("_v").isNotNull() & ~F.col("_is_object"), "not_object"),
+        typed_value = integer("answer_numeric", INT32_MIN, INT32_MAX)
+        member_rules.append(f"CASE WHEN NOT {absent_or_null('answer_numeric')} AND ({typed_value}) IS NULL "
+                            "THEN 'bad_answer_numeric' END")
+        member_rules.append("CASE WHEN NOT (_m_answer_text IS NULL OR _k_answer_text IN ('VOID', 'STRING')) "
+                            "THEN 'bad_answer_text' END")
+    duplicate_names = "coalesce(size(array_distinct(_keys)) < size(_keys), false)"
+    top_rules = ", ".join([
+        "CASE WHEN _null_value THEN 'null_value' END",
+        "CASE WHEN _bad_utf8 THEN 'invalid_utf8' END",
+        f"CASE WHEN NOT _null_value AND {duplicate_names} THEN 'duplicate_member' END",
+        f"CASE WHEN NOT _null_value AND NOT {duplicate_names} AND _v IS NULL THEN 'malformed_json' END",
+        "CASE WHEN _v IS NOT NULL AND NOT _is_object THEN 'not_object' END",
+    ])
+    reasons = (
+        "array_sort(array_distinct(array_compact(CASE WHEN _is_object "
+        f"THEN concat(array({top_rules}), array({', '.join(member_rules)})) ELSE array({top_rules}) END)))"
     )
-    reasons = F.array_sort(F.array_distinct(F.array_compact(
-        F.when(F.col("_is_object"), F.concat(top_rules, F.array(*member_rules))).otherwise(top_rules)
-    )))
-
     cols = [
         "topic", "partition", "offset", "message_key", "raw_payload",
-        reasons.alias("reasons"),
-        F.col("_event_ts").alias("event_ts"),
-        F.col("_s_submission_id").alias("submission_id"),
-        F.col("_s_template_id").alias("template_id"),
-        F.col("_s_respondent_id").alias("respondent_id"),
+        f"{reasons} AS reasons",
+        "_event_ts AS event_ts",
+        "_s_submission_id AS submission_id",
+        "_s_template_id AS template_id",
+        "_s_respondent_id AS respondent_id",
     ]
     if kind == "submissions":
-        cols += [
-            F.col("_s_channel").alias("channel"),
-            answer_count.alias("answer_count"),
-            compact_json(m("metadata")).alias("metadata"),
-        ]
+        cols += ["_s_channel AS channel", f"{typed_value} AS answer_count",
+                 "CASE WHEN NOT is_variant_null(_m_metadata) THEN to_json(_m_metadata) END AS metadata"]
     else:
-        cols += [
-            F.col("_s_question_key").alias("question_key"),
-            F.col("_s_answer_text").alias("answer_text"),
-            answer_numeric.alias("answer_numeric"),
-            compact_json(m("answer_json")).alias("answer_json"),
-        ]
-    checked = typed.select(*cols)
+        cols += ["_s_question_key AS question_key", "_s_answer_text AS answer_text",
+                 f"{typed_value} AS answer_numeric",
+                 "CASE WHEN NOT is_variant_null(_m_answer_json) THEN to_json(_m_answer_json) END AS answer_json"]
+    checked = typed.selectExpr(*cols)
     # The checks reuse the parsed value and its members many times.  A filter on
     # ``reasons`` would be pushed below these projections with every alias
     # inlined, parsing each record dozens of times; a one-row generator is an
     # operator the optimizer does not push filters through, so filters on the
     # result run on the computed columns.
-    return checked.select(F.inline(F.array(F.struct(*checked.columns))))
+    return checked.selectExpr(f"inline(array(struct({', '.join(checked.columns)})))")
 
 
 def deadletter(checked: DataFrame) -> DataFrame:
