@@ -6,11 +6,9 @@ from formlake.functions.json import (
     answered,
     compact_json,
     is_blank_json,
-    json_integer,
     json_kind,
     lax_integer,
     member,
-    member_string,
     parse_json,
 )
 from formlake.functions.text import decode_utf8, has_text, is_valid_utf8
@@ -24,11 +22,9 @@ __all__ = [
     "is_blank_json",
     "is_valid_utf8",
     "iso_local_text",
-    "json_integer",
     "json_kind",
     "lax_integer",
     "member",
-    "member_string",
     "parse_event_time",
     "parse_json",
     "stable_id",

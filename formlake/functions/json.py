@@ -43,19 +43,6 @@ def json_kind(v: Column) -> Column:
     )
 
 
-def member_string(v: Column, name: str) -> Column:
-    """A string member as text; NULL when absent or not a JSON string."""
-    m = member(v, name)
-    return F.when(json_kind(m) == "STRING", F.try_variant_get(m, "$", "string"))
-
-
-def json_integer(v: Column, low: int = INT32_MIN, high: int = INT32_MAX) -> Column:
-    """The value of a strict JSON integer (no fraction, no exponent) inside
-    [low, high]; NULL otherwise."""
-    n = F.try_variant_get(v, "$", "bigint")
-    return F.when((json_kind(v) == "BIGINT") & n.between(low, high), n.cast("int"))
-
-
 def lax_integer(v: Column, low: int = INT32_MIN, high: int = INT32_MAX) -> Column:
     """An integer read leniently, as request validation does: a JSON integer, a
     number with zero fraction, or a string of digits with an optional sign, inside

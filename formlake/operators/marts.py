@@ -9,7 +9,7 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake.functions import answered, utc_date
@@ -199,15 +199,14 @@ def multi_select_entropy(current: DataFrame, questions: DataFrame) -> DataFrame:
         .select(*GROUP_KEY, F.try_variant_get("item", "$", "string").alias("label"))
     )
     per_label = selections.groupBy(*GROUP_KEY, "label").agg(F.count(F.lit(1)).alias("n"))
-    per_question = per_label.groupBy(*GROUP_KEY).agg(
+    # The per-label counts are few per question, so a window gives each label its
+    # question's total and the entropy is summed directly as -sum(p * log2 p).
+    share = F.col("n") / F.sum("n").over(Window.partitionBy(*GROUP_KEY))
+    stats = per_label.withColumn("_p", share).groupBy(*GROUP_KEY).agg(
         F.sum("n").alias("selections"),
         F.count(F.lit(1)).alias("options"),
-        # sum n*log2(n), to derive the entropy from the totals in one pass
-        F.sum(F.col("n") * F.log2("n")).alias("_nlogn"),
+        (-F.sum(F.col("_p") * F.log2("_p")) + F.lit(0.0)).alias("entropy"),
     )
-    stats = per_question.withColumn(
-        "entropy", F.log2("selections") - F.col("_nlogn") / F.col("selections")
-    ).drop("_nlogn")
     return multi.join(stats, GROUP_KEY, "left").select(
         *GROUP_KEY,
         F.coalesce(F.col("selections"), F.lit(0)).alias("selections"),
