@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from formlake.functions import iso_local_text, json_kind, lax_integer, member, parse_json, stable_id
 from formlake.operators.joins import broadcast_if_small
 from formlake.schemas import (
+    INT32_MAX,
+    INT32_MIN,
     CHANNEL_LEN,
     DEFAULT_CHANNEL,
     DEFAULT_TEMPLATE_STATUS,
@@ -136,53 +138,118 @@ def _typed_answer(a: Column, position: Column) -> Column:
     )
 
 
+def _kind_sql(v: str) -> str:
+    """SQL for the JSON kind of a variant (see ``functions.json_kind``)."""
+    schema = f"schema_of_variant({v})"
+    return (f"CASE WHEN startswith({schema}, 'OBJECT') THEN 'OBJECT' WHEN startswith({schema}, 'ARRAY') THEN 'ARRAY' "
+            f"WHEN startswith({schema}, 'DECIMAL') THEN 'DECIMAL' ELSE {schema} END")
+
+
+def _lax_integer_sql(v: str, kind: str) -> str:
+    """SQL for ``functions.lax_integer`` given a variant and its kind."""
+    dec = f"try_variant_get({v}, '$', 'decimal(38,6)')"
+    dbl = f"try_variant_get({v}, '$', 'double')"
+    txt = f"try_variant_get({v}, '$', 'string')"
+    value = (
+        f"CASE WHEN {kind} = 'BIGINT' THEN try_variant_get({v}, '$', 'bigint') "
+        f"WHEN {kind} = 'DECIMAL' AND {dec} = floor({dec}) THEN CAST(CAST({dec} AS DECIMAL(38,0)) AS BIGINT) "
+        f"WHEN {kind} = 'DOUBLE' AND {dbl} = floor({dbl}) AND abs({dbl}) < 1e18 THEN CAST({dbl} AS BIGINT) "
+        f"WHEN {kind} = 'STRING' AND {txt} RLIKE '^[+-]?[0-9]{{1,18}}$' THEN CAST(CAST({txt} AS DECIMAL(20,0)) AS BIGINT) "
+        "END"
+    )
+    return f"CASE WHEN ({value}) BETWEEN {INT32_MIN} AND {INT32_MAX} THEN CAST(({value}) AS INT) END"
+
+
 def admit_submissions(requests: DataFrame, templates: DataFrame) -> DataFrame:
     """Validate submission documents and decide each one whole.
 
     One row per distinct request_id: the receipt columns (status, submission_id,
     errors) next to the typed document (template_id, respondent_id, channel,
     metadata_json, answers) for the accepted ones.
+
+    The rules are SQL over staged projections: the members of the document and of
+    each answer are extracted once, then their JSON kinds once, and the typed
+    answers and error codes are derived from those, so no member is extracted
+    again inside the array functions.
     """
-    docs = _document(requests)
-    doc = F.col("doc")
-    answers = F.try_variant_get(member(doc, "answers"), "$", "array<variant>")
-    metadata = member(doc, "metadata_json")
-    channel = member(doc, "channel")
-    member_errors = _errors(
-        _required_string(member(doc, "template_id"), "template_id"),
-        _required_string(member(doc, "respondent_id"), "respondent_id", RESPONDENT_ID_LEN),
-        _optional_string(channel, "channel", CHANNEL_LEN),
-        F.when(~_absent(metadata) & ~_is(metadata, "OBJECT"), F.lit("metadata_json_not_object")),
-        F.when(~_is(member(doc, "answers"), "ARRAY"), F.lit("answers_not_list")),
-        F.when(_duplicate_keys(F.transform(answers, lambda a: _text(member(a, "question_key")))),
-               F.lit("question_key_repeated")),
+    header = ("template_id", "respondent_id", "channel", "metadata_json", "answers")
+    docs = _document(requests).selectExpr(
+        "request_id", "received_at", "doc", "_is_object",
+        *[f"try_variant_get(doc, '$.{n}', 'variant') AS _m_{n}" for n in header],
     )
-    answer_errors = F.array_distinct(F.flatten(F.transform(answers, _answer_checks)))
-    checked = docs.select(
-        "request_id",
-        "received_at",
-        _text(member(doc, "template_id")).alias("template_id"),
-        _text(member(doc, "respondent_id")).alias("respondent_id"),
-        F.coalesce(_text(channel), F.lit(DEFAULT_CHANNEL)).alias("channel"),
-        F.when(_is(metadata, "OBJECT"), F.to_json(metadata)).otherwise(F.lit("{}")).alias("metadata_json"),
-        F.transform(answers, lambda a, i: _typed_answer(a, i)).alias("answers"),
-        _document_errors(F.concat(member_errors, F.coalesce(answer_errors, F.array().cast("array<string>"))))
-        .alias("_errors"),
+    fields = ("question_key", "answer_text", "answer_numeric", "answer_json")
+    elements = docs.selectExpr(
+        "*",
+        *[f"{_kind_sql(f'_m_{n}')} AS _k_{n}" for n in header],
+        "transform(try_variant_get(_m_answers, '$', 'array<variant>'), (a, i) -> named_struct("
+        "'pos', i, 'obj', startswith(schema_of_variant(a), 'OBJECT'), "
+        + ", ".join(f"'{f}', try_variant_get(a, '$.{f}', 'variant')" for f in fields)
+        + ")) AS _elems",
+    )
+    kinded = elements.selectExpr(
+        "*",
+        "transform(_elems, e -> named_struct('pos', e.pos, 'obj', e.obj, "
+        + ", ".join(f"'{f}', e.{f}, 'k_{f}', {_kind_sql(f'e.{f}')}" for f in fields)
+        + ")) AS _kinded",
+    )
+    typed = kinded.selectExpr(
+        "*",
+        "transform(_kinded, e -> named_struct("
+        "'position', CAST(e.pos AS INT), "
+        "'question_key', CASE WHEN e.k_question_key = 'STRING' THEN try_variant_get(e.question_key, '$', 'string') END, "
+        "'answer_text', CASE WHEN e.k_answer_text = 'STRING' THEN try_variant_get(e.answer_text, '$', 'string') END, "
+        f"'answer_numeric', {_lax_integer_sql('e.answer_numeric', 'e.k_answer_numeric')}, "
+        "'answer_json', CASE WHEN e.answer_json IS NOT NULL AND e.k_answer_json <> 'VOID' "
+        "THEN to_json(e.answer_json) END, "
+        "'errors', CASE WHEN NOT e.obj THEN array('answer_not_object') ELSE array_compact(array("
+        "CASE WHEN coalesce(e.k_question_key <> 'STRING', true) THEN 'question_key_missing_or_not_string' END, "
+        f"CASE WHEN length(try_variant_get(e.question_key, '$', 'string')) > {QUESTION_KEY_LEN} "
+        "AND e.k_question_key = 'STRING' THEN 'question_key_too_long' END, "
+        "CASE WHEN e.answer_text IS NOT NULL AND e.k_answer_text NOT IN ('VOID', 'STRING') "
+        "THEN 'answer_text_not_string' END, "
+        "CASE WHEN e.answer_numeric IS NOT NULL AND e.k_answer_numeric <> 'VOID' AND "
+        f"({_lax_integer_sql('e.answer_numeric', 'e.k_answer_numeric')}) IS NULL "
+        "THEN 'answer_numeric_not_int32' END, "
+        "CASE WHEN e.answer_json IS NOT NULL AND e.k_answer_json NOT IN ('VOID', 'OBJECT', 'ARRAY') "
+        "THEN 'answer_json_not_object_or_list' END)) END)) AS _typed",
+        "CASE WHEN _k_template_id = 'STRING' THEN try_variant_get(_m_template_id, '$', 'string') END AS template_id",
+        "CASE WHEN _k_respondent_id = 'STRING' THEN try_variant_get(_m_respondent_id, '$', 'string') END "
+        "AS respondent_id",
+        "CASE WHEN _k_channel = 'STRING' THEN try_variant_get(_m_channel, '$', 'string') END AS _channel",
+    )
+    header_errors = ", ".join([
+        "CASE WHEN coalesce(_k_template_id <> 'STRING', true) THEN 'template_id_missing_or_not_string' END",
+        "CASE WHEN coalesce(_k_respondent_id <> 'STRING', true) THEN 'respondent_id_missing_or_not_string' END",
+        f"CASE WHEN length(respondent_id) > {RESPONDENT_ID_LEN} THEN 'respondent_id_too_long' END",
+        "CASE WHEN _m_channel IS NOT NULL AND _k_channel <> 'STRING' THEN 'channel_not_string' END",
+        f"CASE WHEN length(_channel) > {CHANNEL_LEN} THEN 'channel_too_long' END",
+        "CASE WHEN _m_metadata_json IS NOT NULL AND _k_metadata_json <> 'OBJECT' THEN 'metadata_json_not_object' END",
+        "CASE WHEN coalesce(_k_answers <> 'ARRAY', true) THEN 'answers_not_list' END",
+        "CASE WHEN size(filter(_typed.question_key, k -> k IS NOT NULL)) > "
+        "size(array_distinct(filter(_typed.question_key, k -> k IS NOT NULL))) THEN 'question_key_repeated' END",
+    ])
+    checked = typed.selectExpr(
+        "request_id", "received_at", "template_id", "respondent_id",
+        f"coalesce(_channel, '{DEFAULT_CHANNEL}') AS channel",
+        "CASE WHEN _k_metadata_json = 'OBJECT' THEN to_json(_m_metadata_json) ELSE '{}' END AS metadata_json",
+        "transform(_typed, a -> named_struct('position', a.position, 'question_key', a.question_key, "
+        "'answer_text', a.answer_text, 'answer_numeric', a.answer_numeric, 'answer_json', a.answer_json)) AS answers",
+        "CASE WHEN doc IS NULL THEN array('invalid_json') WHEN NOT _is_object THEN array('not_an_object') "
+        f"ELSE concat(array_compact(array({header_errors})), "
+        "coalesce(flatten(_typed.errors), CAST(array() AS array<string>))) END AS _errors",
     )
     known = broadcast_if_small(templates.select("template_id").distinct().withColumn("_known", F.lit(True)))
     with_template = checked.join(known, "template_id", "left")
-    errors = F.array_sort(F.array_distinct(F.concat(
+    errors = F.array_sort(F.array_distinct(F.array_compact(F.concat(
         F.col("_errors"),
         F.array(F.when(F.col("template_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_template"))),
-    )))
-    errors = F.array_compact(errors)
+    ))))
     decided = with_template.select("*", errors.alias("errors")).drop("_errors", "_known")
-    accepted = F.size("errors") == 0
+    ok = F.size("errors") == 0
     return decided.select(
         "request_id",
-        F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        F.when(accepted, stable_id(F.col("received_at"), F.col("request_id"), F.lit("submission")))
-        .alias("submission_id"),
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(ok, stable_id(F.col("received_at"), F.col("request_id"), F.lit("submission"))).alias("submission_id"),
         "errors",
         "received_at",
         "template_id",
