@@ -112,32 +112,6 @@ def _document_errors(member_errors: Column) -> Column:
 
 
 # -- submissions ----------------------------------------------------------------
-def _answer_checks(a: Column) -> Column:
-    """Errors of one answer element (a variant)."""
-    key = member(a, "question_key")
-    text = member(a, "answer_text")
-    numeric = member(a, "answer_numeric")
-    js = member(a, "answer_json")
-    return F.when(~_is(a, "OBJECT"), F.array(F.lit("answer_not_object"))).otherwise(_errors(
-        _required_string(key, "question_key", QUESTION_KEY_LEN),
-        F.when(~_absent(text) & ~_null(text) & ~_is(text, "STRING"), F.lit("answer_text_not_string")),
-        F.when(~_absent(numeric) & ~_null(numeric) & lax_integer(numeric).isNull(), F.lit("answer_numeric_not_int32")),
-        F.when(~_absent(js) & ~_null(js) & ~_is(js, "OBJECT") & ~_is(js, "ARRAY"),
-               F.lit("answer_json_not_object_or_list")),
-    ))
-
-
-def _typed_answer(a: Column, position: Column) -> Column:
-    js = member(a, "answer_json")
-    return F.struct(
-        position.cast("int").alias("position"),
-        _text(member(a, "question_key")).alias("question_key"),
-        _text(member(a, "answer_text")).alias("answer_text"),
-        lax_integer(member(a, "answer_numeric")).alias("answer_numeric"),
-        F.when(~_absent(js) & ~_null(js), F.to_json(js)).alias("answer_json"),
-    )
-
-
 def _kind_sql(v: str) -> str:
     """SQL for the JSON kind of a variant (see ``functions.json_kind``)."""
     schema = f"schema_of_variant({v})"
