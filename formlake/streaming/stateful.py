@@ -185,7 +185,9 @@ def publish_window_metrics(lake: Lakehouse, items_table: str, topic_table: str):
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         items = batch.withColumn("window_day", utc_date("window_start"))
-        items.write.mode("overwrite").partitionBy("window_day").parquet(
+        # One writer per day: a batch touching many days (a catch-up run) writes one
+        # file per day rather than one per task and day.
+        items.repartition("window_day").write.mode("overwrite").partitionBy("window_day").parquet(
             f"{lake.path(items_table)}/batch_id={batch_id}"
         )
         days = [r["window_day"] for r in items.select("window_day").distinct().collect()]
