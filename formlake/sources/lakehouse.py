@@ -68,9 +68,18 @@ class Lakehouse:
         return self.spark.read.parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        """Whether the table's folder exists (through the Hadoop file system, or by
+        trying to read it where the JVM is not reachable, as with Spark Connect)."""
+        try:
+            jvm = self.spark.sparkContext._jvm
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+            fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        except Exception:
+            try:
+                self.spark.read.parquet(self.path(table)).schema
+                return True
+            except Exception:
+                return False
         return fs.exists(hadoop_path)
 
     # -- batch writes -----------------------------------------------------------

@@ -31,8 +31,13 @@ def spread(df: DataFrame) -> DataFrame:
     as it is."""
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Spark Connect exposes neither; leave the scan to the server's splitting.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
