@@ -48,12 +48,14 @@ def reference_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checked and failed rows per data-quality rule."""
+    """Checked and failed rows per data-quality rule.  The checked response
+    events, used by several rules, are written once; the much smaller submission
+    events are cheaper to check again than to write."""
     staged = inputs.Staged(spark, data_dir, "quality-inputs")
     return quality.quality_report(
         inputs.submission_records(spark, data_dir), inputs.response_records(spark, data_dir),
         inputs.templates(spark, data_dir), inputs.questions(spark, data_dir),
-        staged.valid_submissions(), staged.valid_responses(),
+        inputs.valid_submissions(spark, data_dir), staged.valid_responses(),
         quality.object_requests(inputs.requests(spark, data_dir, "submission_requests")),
         quality.object_requests(inputs.requests(spark, data_dir, "template_requests")),
     )
