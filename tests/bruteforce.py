@@ -929,3 +929,49 @@ def drafts_overview(edits, questions, templates):
             g[2].add(rid)
     return {k: (v[0], (sum(v[1]) / len(v[1])) if v[1] else None, len(v[2])) + tuple(counts[k[0]])
             for k, v in groups.items()}
+
+
+def _object_requests(requests):
+    seen = {}
+    for r in requests:
+        if r["request_id"] in seen:
+            continue
+        doc, ok = strict_json(r["body"])
+        seen[r["request_id"]] = doc if ok and isinstance(doc, dict) else None
+    return {k: v for k, v in seen.items() if v is not None}
+
+
+def bounds(requests):
+    out = set()
+    for rid, doc in _object_requests(requests).items():
+        for f, n in (("template_id", 26), ("respondent_id", 120), ("channel", 50)):
+            v = doc.get(f)
+            if isinstance(v, str) and len(v) > n:
+                out.add((rid, f, None, len(v)))
+        answers = doc.get("answers")
+        if isinstance(answers, list):
+            for i, a in enumerate(answers):
+                if not isinstance(a, dict):
+                    continue
+                qk = a.get("question_key")
+                if isinstance(qk, str) and len(qk) > 120:
+                    out.add((rid, "question_key", i, len(qk)))
+                n = a.get("answer_numeric")
+                if isinstance(n, (int, float)) and not isinstance(n, bool) and not INT32[0] <= n <= INT32[1]:
+                    out.add((rid, "answer_numeric", i, None))
+    return out
+
+
+def type_violations(questions, template_requests):
+    out = {("questions", q["question_id"], None, q["question_type"]) for q in questions
+           if q["question_type"] not in QUESTION_TYPES}
+    for rid, doc in _object_requests(template_requests).items():
+        qs = doc.get("questions")
+        if not isinstance(qs, list):
+            continue
+        for i, q in enumerate(qs):
+            qt = q.get("question_type") if isinstance(q, dict) else None
+            qt = qt if isinstance(qt, str) else None
+            if qt not in QUESTION_TYPES:
+                out.add(("template_requests", rid, i, qt))
+    return out
