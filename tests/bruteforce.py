@@ -975,3 +975,59 @@ def type_violations(questions, template_requests):
             if qt not in QUESTION_TYPES:
                 out.add(("template_requests", rid, i, qt))
     return out
+
+
+def _iso(ts):
+    return ts.isoformat()
+
+
+def intake_outputs(requests, templates):
+    """Multisets of submission rows, response rows and both event kinds of the
+    accepted documents, without generated ids."""
+    ids = {t["template_id"] for t in templates}
+    seen = set()
+    subs, resps, sub_events, resp_events = Counter(), Counter(), Counter(), Counter()
+    for r in requests:
+        if r["request_id"] in seen:
+            continue
+        seen.add(r["request_id"])
+        if not submission_accepted(r["body"], ids):
+            continue
+        doc = json.loads(r["body"])
+        at = naive_utc(r["received_at"])
+        channel = doc.get("channel", "virtual")
+        metadata = doc.get("metadata_json", {})
+        subs[(doc["template_id"], doc["respondent_id"], "submitted", at, channel, compact(metadata))] += 1
+        sub_events[compact({"event_type": "assessment_submitted", "event_time": _iso(at),
+                            "template_id": doc["template_id"], "respondent_id": doc["respondent_id"],
+                            "channel": channel, "answer_count": len(doc["answers"]), "metadata": metadata})] += 1
+        for a in doc["answers"]:
+            js = a.get("answer_json")
+            stored = js if isinstance(js, dict) else {"value": js}
+            n = None if a.get("answer_numeric") is None else _lax_int(a["answer_numeric"])
+            resps[(a["question_key"], a.get("answer_text"), n, compact(stored), at)] += 1
+            resp_events[compact({"event_type": "response_recorded", "event_time": _iso(at),
+                                 "template_id": doc["template_id"], "respondent_id": doc["respondent_id"],
+                                 "question_key": a["question_key"], "answer_text": a.get("answer_text"),
+                                 "answer_numeric": n, "answer_json": js})] += 1
+    return subs, resps, sub_events, resp_events
+
+
+def template_outputs(requests):
+    seen = set()
+    rows, questions = Counter(), Counter()
+    for r in requests:
+        if r["request_id"] in seen:
+            continue
+        seen.add(r["request_id"])
+        if not template_accepted(r["body"]):
+            continue
+        doc = json.loads(r["body"])
+        rows[(doc["name"], _lax_int(doc.get("version", 1)), doc.get("status", "published"),
+              compact(doc.get("definition_json", {})), naive_utc(r["received_at"]))] += 1
+        for q in doc["questions"]:
+            opts = q.get("options")
+            questions[(q["section_key"], q["question_key"], q["prompt"], q["question_type"],
+                       q.get("required", False), compact({"options": opts}) if opts else None,
+                       _lax_int(q["ordinal"]))] += 1
+    return rows, questions
