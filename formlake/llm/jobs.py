@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from formlake.llm.chat_format import format_conversations, loss_text, parse
 from formlake.llm.decontaminate import find_contamination
+from formlake.llm.html_text import extract_main_text
+from formlake.llm.license_scan import find_licenses
 from formlake.llm.near_dedup import near_duplicates
 from formlake.llm.packing import pack_pieces, token_pieces
 from formlake.llm.quality import judge_quality
 from formlake.llm.secret_scan import PATTERNS, labelled_samples, scan_secrets, train_models
 from formlake.llm.substring_dedup import remove_repeated_passages
+from formlake.llm.suffix_dedup import remove_repeated_bytes
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,6 +48,12 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article text, without the template around it."""
+    found = extract_main_text(table(spark, data_dir, "pages"), into="text")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, all credentials found by pattern or by the character models."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
@@ -78,6 +87,18 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.length("formatted").cast("long").alias("formatted_chars"))
 
 
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes inside any 200-byte string that occurs twice, and what is left."""
+    kept = remove_repeated_bytes(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice of every document: which license, how much of it, and where."""
+    found = find_licenses(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.inline("licenses"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of 2048 tokens."""
     pieces = table(spark, data_dir, "documents").select("doc_id", F.inline(token_pieces(F.col("text"), vocabulary())))
