@@ -87,37 +87,29 @@ def _sketcher(shingle: int):
 def _neighbours(threshold: float):
     """Links between rows (region, depth, node, n) that come sorted, for mapInArrow.
 
-    A row is linked to the first of its region and to the REACH rows before it, if their
-    set sizes allow the similarity.  The rows at both ends of a partition are returned as
-    well (with their region), since a region may go on in the next one.
+    A row is linked to the REACH rows before it that lie in its region, if their set sizes
+    allow the similarity.  The rows at both ends of a partition are returned as well (with
+    their region), since a region may go on in the next one.
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("region", "depth", "node", "n")
-        held = {c: np.zeros(0, np.int64) for c in names}
-        head, start = None, None
+        held, head = {c: np.zeros(0, np.int64) for c in names}, None
         for batch in batches:
             if not len(batch):
                 continue
             new = {c: batch[c].to_numpy() for c in names}
             rows = {c: np.r_[held[c], new[c]] for c in names}
-            kept, size = len(held["n"]), len(rows["n"])
-            opens = np.r_[True, rows["region"][1:] != rows["region"][:-1]]
-            first = np.maximum.accumulate(np.where(opens, np.arange(size), 0))
-            lead, lead_n = rows["node"][first], rows["n"][first]
-            if start is not None and kept:  # the region began in an earlier batch
-                same = (first == first[kept - 1]) if start[0] == rows["region"][kept - 1] else np.zeros(size, bool)
-                lead, lead_n = np.where(same, start[1], lead), np.where(same, start[2], lead_n)
-            pairs = [(lead[kept:], lead_n[kept:], rows["node"][kept:], rows["n"][kept:])]
+            pairs = []
             for k in range(1, REACH + 1):
-                here = np.arange(max(kept, k), size)
+                here = np.arange(max(len(held["n"]), k), len(rows["n"]))
                 here = here[rows["region"][here] == rows["region"][here - k]]
-                pairs.append((rows["node"][here - k], rows["n"][here - k], rows["node"][here], rows["n"][here]))
-            a, an, b, bn = (np.concatenate(x) for x in zip(*pairs, strict=True))
-            fits = (a != b) & (np.minimum(an, bn) >= threshold * np.maximum(an, bn))
-            links = np.unique(np.stack([np.minimum(a, b)[fits], np.maximum(a, b)[fits]]), axis=1)
+                sizes = rows["n"][here - k], rows["n"][here]
+                here = here[np.minimum(*sizes) >= threshold * np.maximum(*sizes)]
+                pairs.append(np.sort(np.stack([rows["node"][here - k], rows["node"][here]]), axis=0))
+            links = np.unique(np.concatenate(pairs, axis=1), axis=1)
+            links = links[:, links[0] != links[1]]
             yield _links(links[0], links[1])
             head = {c: new[c][:REACH] for c in names} if head is None else head
-            start = (int(rows["region"][-1]), int(lead[-1]), int(lead_n[-1]))
             held = {c: rows[c][-REACH:] for c in names}
         if head is not None:
             yield _links(np.r_[head["node"], held["node"]], None, np.r_[head["region"], held["region"]], np.r_[head["depth"], held["depth"]])
