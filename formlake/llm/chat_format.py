@@ -92,4 +92,5 @@ def format_conversations(turns: DataFrame, *, conversation: str = "conv_id", tur
 
 def loss_text(formatted: Column, spans: Column) -> Column:
     """The unescaped text under the loss spans, one text after the other."""
-    return F.array_join(F.transform(spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["end"] - s["start"]))), "")
+    return let(formatted, lambda whole: F.array_join(
+        F.transform(spans, lambda s: unescape(F.substring(whole, s["start"] + 1, s["end"] - s["start"]))), ""))

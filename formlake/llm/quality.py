@@ -31,10 +31,12 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """``figure`` (SQL over the figures below) must lie within low ... high; None is open."""
+    """``figure``, or its ratio to the figure ``per``, must lie within low ... high; None is
+    open, and a ratio to zero breaks no rule."""
 
     name: str
     figure: str
+    per: str | None = None
     low: float | None = None
     high: float | None = None
 
@@ -42,17 +44,19 @@ class Rule:
 #: Rules every document must pass.
 BASE_RULES = (
     Rule("too_few_words", "n_words", low=50),
-    Rule("repeated_word_runs", "100 * n_repeat_words - 50 * n_words", high=0),
+    Rule("repeated_word_runs", "n_repeat_words", per="n_words", high=0.5),
 )
 
 #: Rules that tell prose from lists, tables, markup and noise.
 PROSE_RULES = (
-    Rule("word_length", "word_chars / n_words", low=2, high=20),
-    Rule("symbols_per_word", "n_symbols / n_words", high=0.25),
-    Rule("repeated_lines", "n_dup_lines / n_lines", high=0.5),
-    Rule("stop_words", "n_stop_words / n_words", low=0.02),
+    Rule("word_length", "word_chars", per="n_words", low=2, high=20),
+    Rule("symbols_per_word", "n_symbols", per="n_words", high=0.25),
+    Rule("repeated_lines", "n_dup_lines", per="n_lines", high=0.5),
+    Rule("stop_words", "n_stop_words", per="n_words", low=0.02),
 )
 
+FIGURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
+
 
 def quality_figures(text: Column) -> Column:
     """The figures of one text as a struct of longs; null counts as an empty text.
@@ -99,36 +103,31 @@ def _repeated(words: Column) -> Column:
     return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(count(h)))
 
 
-def failed_rules(figures: str, rules: tuple[Rule, ...]) -> Column:
-    """The names of the rules that the struct column ``figures`` breaks.  A figure that
-    cannot be told (a share of no words) breaks none."""
+def failed_rules(figures: Column, rules: tuple[Rule, ...]) -> Column:
+    """The names of the rules that a struct of figures breaks."""
     checks = []
     for rule in rules:
-        value = F.expr(f"transform(array({figures}), s -> {_qualified(rule.figure)})[0]")
-        outside = [F.lit(False), *([value < rule.low] if rule.low is not None else []), *([value > rule.high] if rule.high is not None else [])]
-        broken = outside[0]
-        for x in outside[1:]:
-            broken = broken | x
+        value = figures[rule.figure]
+        if rule.per:
+            value = value / F.nullif(figures[rule.per], F.lit(0))
+        broken = F.lit(False)
+        if rule.low is not None:
+            broken = broken | (value < rule.low)
+        if rule.high is not None:
+            broken = broken | (value > rule.high)
         checks.append(F.when(broken, F.lit(rule.name)))
     return F.array_compact(F.array(*checks))
 
 
-_FIGURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
-
-
-def _qualified(figure: str) -> str:
-    """The rule's SQL with each figure read from the struct ``s``; x / 0 is null."""
-    parts = figure.split(" / ")
-    named = [" ".join(f"s.{w}" if w in _FIGURES else w for w in part.split(" ")) for part in parts]
-    return named[0] if len(named) == 1 else f"{named[0]} / nullif({named[1]}, 0)"
-
-
 def judge_quality(docs: DataFrame, *, text: str = "text", base: tuple[Rule, ...] = BASE_RULES,
                   rules: tuple[Rule, ...] = PROSE_RULES, into: str = "quality") -> DataFrame:
     """All rows and columns with a struct column ``into``: the figures, base_failed and
     failed (names of broken rules) and kept.  An older column of that name is replaced.
     Null and empty texts have no words and fail; repeated rows are judged alike."""
-    figures = docs.withColumn(into, quality_figures(F.col(text)))
-    both = figures.withColumn(into, F.struct(
-        f"`{into}`.*", failed_rules(f"`{into}`", base).alias("base_failed"), failed_rules(f"`{into}`", rules).alias("failed")))
-    return both.withColumn(into, F.struct(f"`{into}`.*", ((F.size(f"{into}.base_failed") == 0) & (F.size(f"{into}.failed") == 0)).alias("kept")))
+    def judged(figures: Column) -> Column:
+        return let(F.struct(failed_rules(figures, base).alias("base"), failed_rules(figures, rules).alias("more")), lambda x: F.struct(
+            *(figures[c].alias(c) for c in FIGURES), x["base"].alias("base_failed"), x["more"].alias("failed"),
+            ((F.size(x["base"]) == 0) & (F.size(x["more"]) == 0)).alias("kept")))
+
+    # One expression, so that a filter on the verdict computes the figures once.
+    return docs.withColumn(into, let(quality_figures(F.col(text)), judged))

@@ -36,15 +36,14 @@ _SIZE = len(ALPHABET) + 1
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
-def labelled_samples(docs: DataFrame, *, text: str = "text", sample_rows: int = 2000) -> DataFrame:
+def labelled_samples(docs: DataFrame, *, text: str = "text", sample_rows: int = 200) -> DataFrame:
     """(token, is_random) for training, from at most ``sample_rows`` documents.
 
-    Ordinary samples are their words of six or more letters and identifiers joined from
-    two neighbouring words; random ones are digests of the same words in hexadecimal and
-    base64, so both classes are of similar number whatever the table's size.
+    Ordinary samples are their distinct words and identifiers made of them; random ones
+    are digests of the same words in hexadecimal and base64.
     """
     words = docs.select(text).limit(sample_rows).select(
-        F.explode(F.regexp_extract_all(F.col(text), F.lit(r"[A-Za-z]{2,}"), 0)).alias("w"))
+        F.explode(F.regexp_extract_all(F.col(text), F.lit(r"[A-Za-z]{2,}"), 0)).alias("w")).distinct()
     digest = F.sha2("w", 256)
     form = F.pmod(F.xxhash64("w"), F.lit(4))
     random = (F.when(form == 0, digest).when(form == 1, F.upper(digest))
@@ -67,10 +66,9 @@ def train_models(samples: DataFrame) -> list[float]:
     The result has one entry for each pair of the fixed alphabet, whatever the number of
     samples; pairs unseen in a class count as seen once.  Without samples all are zero.
     """
+    pairs = let(_places(F.col("token")), lambda p: F.transform(F.slice(p, 2, 1 << 30), lambda b, i: F.get(p, i) * _SIZE + b))
     pairs = (samples.where("token is not null and is_random is not null")
-             .select("is_random", _places(F.col("token")).alias("p"))
-             .select("is_random", F.explode(F.transform(F.slice("p", 2, 1 << 30), lambda b, i: F.get("p", i) * _SIZE + b)).alias("pair"))
-             .groupBy("pair", "is_random").count())
+             .select("is_random", F.explode(pairs).alias("pair")).groupBy("pair", "is_random").count())
     counts = {(r.pair, r.is_random): r["count"] for r in pairs.collect()}  # at most 2 * _SIZE ** 2 rows
     ratio = [0.0] * (_SIZE * _SIZE)
     logs = {}
