@@ -48,16 +48,12 @@ def lax_integer(v: Column, low: int = INT32_MIN, high: int = INT32_MAX) -> Colum
     number with zero fraction, or a string of digits with an optional sign, inside
     [low, high].  NULL when the value is none of these."""
     kind = json_kind(v)
-    as_long = F.try_variant_get(v, "$", "bigint")
-    as_decimal = F.try_variant_get(v, "$", "decimal(38,6)")
     as_double = F.try_variant_get(v, "$", "double")
     text = F.try_variant_get(v, "$", "string")
-    text_value = F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("decimal(20,0)").cast("long"))
     value = (
-        F.when(kind == "BIGINT", as_long)
-        .when((kind == "DECIMAL") & (as_decimal == F.floor(as_decimal)), as_decimal.cast("decimal(38,0)").cast("long"))
-        .when((kind == "DOUBLE") & (as_double == F.floor(as_double)) & (F.abs(as_double) < 1e18), as_double.cast("long"))
-        .when(kind == "STRING", text_value)
+        F.when(kind.isin("BIGINT", "DECIMAL") & text.rlike(r"^-?[0-9]+([.]0*)?$"), F.substring_index(text, ".", 1).try_cast("long"))
+        .when((kind == "DOUBLE") & (as_double == F.floor(as_double)), as_double.try_cast("long"))
+        .when((kind == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
     )
     return F.when(value.between(low, high), value.cast("int"))
 

@@ -93,13 +93,13 @@ def drafts(edits: DataFrame) -> DataFrame:
 def assemble_submissions(edits: DataFrame, encoded: DataFrame, questions: DataFrame) -> DataFrame:
     """Each draft as a submission request: one answer per question of its
     template in question order, all slots null where untouched.  Edits to keys
-    absent from the template are not sent."""
+    absent from the template are not sent; without questions the list is empty."""
     q = broadcast_if_small(questions.select("template_id", "question_key", "ordinal"))
-    slots = drafts(edits).join(q, "template_id").join(encoded, DRAFT_KEY, "left")
+    slots = drafts(edits).join(q, "template_id", "left").join(encoded, DRAFT_KEY, "left")
     nested = slots.groupBy("draft_id", "template_id", "respondent_id", "last_edited_at").agg(
-        F.array_sort(F.collect_list(F.struct(
+        F.array_sort(F.collect_list(F.when(F.col("question_key").isNotNull(), F.struct(
             F.col("ordinal").alias("_o"), "question_key", "answer_text", "answer_numeric", "answer_json"
-        ))).alias("_a")
+        )))).alias("_a")
     )
     answers = F.transform(
         "_a", lambda a: F.struct(a["question_key"].alias("question_key"), a["answer_text"].alias("answer_text"),

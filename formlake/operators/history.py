@@ -137,7 +137,7 @@ def respondent_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes
         ["respondent_id", "_bucket"],
     )
     is_start = F.col("_start_inside") | (F.col("_first_starts") & (F.col("_us") == F.col("_min")))
-    running = Window.partitionBy("respondent_id", "_bucket").orderBy("_us").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("respondent_id", "_bucket").orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
     session_us = F.coalesce(F.max(F.when(is_start, F.col("_us"))).over(running), F.col("_carried_start"))
     tagged = joined.withColumn("_session", session_us)
 

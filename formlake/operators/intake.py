@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from formlake.functions import iso_local_text, json_kind, lax_integer, member, parse_json, stable_id
 from formlake.operators.joins import broadcast_if_small
 from formlake.schemas import (
-    INT32_MAX,
-    INT32_MIN,
     CHANNEL_LEN,
     DEFAULT_CHANNEL,
     DEFAULT_TEMPLATE_STATUS,
@@ -121,17 +119,14 @@ def _kind_sql(v: str) -> str:
 
 def _lax_integer_sql(v: str, kind: str) -> str:
     """SQL for ``functions.lax_integer`` given a variant and its kind."""
-    dec = f"try_variant_get({v}, '$', 'decimal(38,6)')"
     dbl = f"try_variant_get({v}, '$', 'double')"
     txt = f"try_variant_get({v}, '$', 'string')"
-    value = (
-        f"CASE WHEN {kind} = 'BIGINT' THEN try_variant_get({v}, '$', 'bigint') "
-        f"WHEN {kind} = 'DECIMAL' AND {dec} = floor({dec}) THEN CAST(CAST({dec} AS DECIMAL(38,0)) AS BIGINT) "
-        f"WHEN {kind} = 'DOUBLE' AND {dbl} = floor({dbl}) AND abs({dbl}) < 1e18 THEN CAST({dbl} AS BIGINT) "
-        f"WHEN {kind} = 'STRING' AND {txt} RLIKE '^[+-]?[0-9]{{1,18}}$' THEN CAST(CAST({txt} AS DECIMAL(20,0)) AS BIGINT) "
-        "END"
+    return (
+        f"CASE WHEN {kind} IN ('BIGINT', 'DECIMAL') AND {txt} RLIKE '^-?[0-9]+([.]0*)?$' "
+        f"THEN try_cast(substring_index({txt}, '.', 1) AS INT) "
+        f"WHEN {kind} = 'DOUBLE' AND {dbl} = floor({dbl}) THEN try_cast({dbl} AS INT) "
+        f"WHEN {kind} = 'STRING' AND {txt} RLIKE '^[+-]?[0-9]+$' THEN try_cast({txt} AS INT) END"
     )
-    return f"CASE WHEN ({value}) BETWEEN {INT32_MIN} AND {INT32_MAX} THEN CAST(({value}) AS INT) END"
 
 
 def admit_submissions(requests: DataFrame, templates: DataFrame) -> DataFrame:

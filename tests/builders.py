@@ -45,16 +45,15 @@ def submission(sid, ts, count, tid="tpl-a", rid="org-1", channel="virtual", meta
     return d
 
 
-# The sample questionnaire: five questions of five types, all in one template.
+# A made-up questionnaire for the plots of a community garden.
 SAMPLE_QUESTIONS = [
-    ("q-1", "tpl-a", "strategy", "ai_strategy", "Has an AI strategy?", "boolean", True, None, 1),
-    ("q-2", "tpl-a", "platform", "streaming_stack", "Streaming stack?", "single_select", True,
-     '{"options": [{"label": "Kafka"}, {"label": "Redpanda"}, {"label": "Other"}]}', 2),
-    ("q-3", "tpl-a", "maturity", "ml_maturity", "ML maturity?", "rating", True, None, 3),
-    ("q-4", "tpl-a", "platform", "obs_tools", "Observability tools?", "multi_select", False,
-     '{"options": [{"label": "Grafana"}, {"label": "Superset"}, {"label": "Prometheus"}, '
-     '{"label": "OpenTelemetry"}]}', 4),
-    ("q-5", "tpl-a", "comments", "notes", "Notes", "text", False, None, 5),
+    ("q-1", "tpl-a", "harvest", "harvest_rating", "How good was this year's harvest?", "rating", True, None, 1),
+    ("q-2", "tpl-a", "visits", "visit_days", "On which days are you at your plot?", "multi_select", False,
+     '{"options": [{"label": "Monday"}, {"label": "Wednesday"}, {"label": "Friday"}, {"label": "Sunday"}]}', 2),
+    ("q-3", "tpl-a", "plot", "has_shed", "Does the plot have a shed?", "boolean", True, None, 3),
+    ("q-4", "tpl-a", "visits", "remarks", "What should the committee know?", "text", False, None, 4),
+    ("q-5", "tpl-a", "plot", "water_source", "Where does your water come from?", "single_select", True,
+     '{"options": [{"label": "Rain barrel"}, {"label": "Well"}]}', 5),
 ]
 
 
@@ -66,12 +65,12 @@ def sample_events(spark):
     """Three submissions of the sample questionnaire, every question sent, with
     untouched ones all null (s1 and s2 by org-001, s3 by org-002)."""
     answers = {
-        "s1": {"ai_strategy": {"js": {"value": True}}, "streaming_stack": {"text": "Kafka"},
-               "ml_maturity": {"numeric": 4}, "obs_tools": {"js": {"value": ["Grafana", "Prometheus"]}},
-               "notes": {"text": "ok"}},
-        "s2": {"ai_strategy": {"js": {"value": False}}, "ml_maturity": {"numeric": 1},
-               "obs_tools": {"js": {"value": ["Grafana"]}}},
-        "s3": {"streaming_stack": {"text": "Other"}},
+        "s1": {"has_shed": {"js": {"value": True}}, "water_source": {"text": "Well"},
+               "harvest_rating": {"numeric": 4}, "visit_days": {"js": {"value": ["Monday", "Friday"]}},
+               "remarks": {"text": "ok"}},
+        "s2": {"has_shed": {"js": {"value": False}}, "harvest_rating": {"numeric": 1},
+               "visit_days": {"js": {"value": ["Monday"]}}},
+        "s3": {"water_source": {"text": "Rain barrel"}},
     }
     respondent = {"s1": "org-001", "s2": "org-001", "s3": "org-002"}
     subs, resps = [], []

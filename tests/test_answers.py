@@ -60,8 +60,8 @@ def test_sample_scores_completion_and_entropy(spark):
     assert scores == {"s1": 75.0, "s2": 0.0, "s3": None}
     rates = {r["question_key"]: r["completion_rate"]
              for r in marts.question_completion_rates(cur, valid_subs, q).collect()}
-    assert rates["notes"] == pytest.approx(1 / 3)
-    assert all(v == pytest.approx(2 / 3) for k, v in rates.items() if k != "notes")
+    assert rates["remarks"] == pytest.approx(1 / 3)
+    assert all(v == pytest.approx(2 / 3) for k, v in rates.items() if k != "remarks")
     ent = marts.multi_select_entropy(cur, q).collect()
     assert ent[0]["entropy"] == pytest.approx(0.918296, abs=1e-6)
     complete = {r["submission_id"]: r["complete"] for r in quality.submission_completeness(valid_subs, cur, q).collect()}

@@ -24,27 +24,28 @@ def _edits(spark, rows):
 
 def test_fold_and_encode(spark):
     edits = _edits(spark, [
-        (1, "notes", "set", '"o"'), (2, "notes", "set", '"ok"'), (2, "notes", "set", '"ok"'),
-        (3, "obs_tools", "check", '"Grafana"'), (4, "obs_tools", "check", '"Prometheus"'),
-        (5, "obs_tools", "uncheck", '"Grafana"'), (6, "obs_tools", "check", '"Grafana"'),
-        (7, "ml_maturity", "set", "4.5"), (8, "ai_strategy", "set", "false"),
+        (1, "remarks", "set", '"o"'), (2, "remarks", "set", '"ok"'), (2, "remarks", "set", '"ok"'),
+        (3, "visit_days", "check", '"Monday"'), (4, "visit_days", "check", '"Friday"'),
+        (5, "visit_days", "uncheck", '"Monday"'), (6, "visit_days", "check", '"Monday"'),
+        (7, "harvest_rating", "set", "4.5"), (8, "has_shed", "set", "false"),
     ])
     latest = {r["question_key"]: r for r in forms.latest_form_values(edits).collect()}
-    assert latest["notes"]["value_json"] == '"ok"' and latest["notes"]["edits"] == 2
+    assert latest["remarks"]["value_json"] == '"ok"' and latest["remarks"]["edits"] == 2
     folds = {r["question_key"]: r["selected"] for r in forms.fold_selections(edits).collect()}
-    assert folds == {"obs_tools": ["Prometheus", "Grafana"]}
+    assert folds == {"visit_days": ["Friday", "Monday"]}
     enc = {r["question_key"]: r for r in forms.encode_answers(forms.latest_form_values(edits),
                                                               forms.fold_selections(edits)).collect()}
-    assert enc["notes"]["answer_text"] == "ok"
-    assert enc["ml_maturity"]["answer_numeric"] == 4.5
-    assert json.loads(enc["ai_strategy"]["answer_json"]) == {"value": False}
-    assert json.loads(enc["obs_tools"]["answer_json"]) == {"value": ["Prometheus", "Grafana"]}
+    assert enc["remarks"]["answer_text"] == "ok"
+    assert enc["harvest_rating"]["answer_numeric"] == 4.5
+    assert json.loads(enc["has_shed"]["answer_json"]) == {"value": False}
+    assert json.loads(enc["visit_days"]["answer_json"]) == {"value": ["Friday", "Monday"]}
     q = sample_questions(spark)
     assembled = forms.assemble_submissions(edits, forms.encode_answers(forms.latest_form_values(edits),
                                                                        forms.fold_selections(edits)), q).collect()
     assert [a["question_key"] for a in assembled[0]["answers"]] == [
-        "ai_strategy", "streaming_stack", "ml_maturity", "obs_tools", "notes"]
-    assert assembled[0]["answers"][1]["answer_text"] is None
+        "harvest_rating", "visit_days", "has_shed", "remarks", "water_source"]
+    untouched = assembled[0]["answers"][4]
+    assert untouched["answer_text"] is None and untouched["answer_numeric"] is None and untouched["answer_json"] is None
     done = forms.form_completion(edits, q).collect()[0]
     assert (done["questions"], done["touched"], done["percent"]) == (5, 4, 80)
 

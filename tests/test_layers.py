@@ -62,8 +62,8 @@ def test_sample_overview(spark):
     mart = {r["question_key"]: r for r in marts.assessment_overview(staged, exact=True).collect()}
     assert len(mart) == 5
     assert all(r["responses"] == 3 and r["unique_respondents"] == 2 for r in mart.values())
-    assert mart["ml_maturity"]["avg_score"] == 2.5
-    assert all(r["avg_score"] is None for k, r in mart.items() if k != "ml_maturity")
+    assert mart["harvest_rating"]["avg_score"] == 2.5
+    assert all(r["avg_score"] is None for k, r in mart.items() if k != "harvest_rating")
     gold = marts.question_response_summary(layers.to_silver_responses(resps)).collect()
     assert sorted(r["response_count"] for r in gold) == [3] * 5
 
