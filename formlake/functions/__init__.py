@@ -9,7 +9,8 @@ from formlake.functions.json import (
     json_kind,
     lax_integer,
     member,
-    parse_json,
+    with_end_mark,
+    with_json,
 )
 from formlake.functions.text import decode_utf8, has_text, is_valid_utf8
 from formlake.functions.time import iso_local_text, parse_event_time, utc_date, utc_month
@@ -26,7 +27,8 @@ __all__ = [
     "lax_integer",
     "member",
     "parse_event_time",
-    "parse_json",
+    "with_end_mark",
+    "with_json",
     "stable_id",
     "utc_date",
     "utc_month",

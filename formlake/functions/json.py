@@ -9,7 +9,7 @@ literal with a fraction (even ``3.0``) is ``DECIMAL``, an exponent gives
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.functions.text import has_text
@@ -20,9 +20,27 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_json(text: Column | str) -> Column:
-    """Text to VARIANT; null for malformed JSON or repeated member names."""
-    return F.try_parse_json(_c(text))
+def with_end_mark(text: Column | str) -> Column:
+    """The text as the first element of a JSON list whose second is the text's hash.
+
+    Spark's parsers stop after the first value.  Anything that follows it, even a
+    bracket that closes the list early, displaces the hash, so a list that still has
+    it in second place proves that the text is one JSON value and nothing more."""
+    return F.concat(F.lit("["), _c(text), F.lit(","), F.xxhash64(_c(text)).cast("string"), F.lit("]"))
+
+
+def before_end_mark(parsed: Column | str, text: Column | str) -> Column:
+    """The value of ``text`` from the parsed list of ``with_end_mark``; null if more
+    than one value stood there."""
+    whole = F.try_variant_get(_c(parsed), "$[1]", "bigint") == F.xxhash64(_c(text))
+    return F.when(whole, F.try_variant_get(_c(parsed), "$[0]", "variant"))
+
+
+def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the column ``name``: the text parsed to VARIANT, null for malformed JSON,
+    repeated member names and text after the value.  The text is parsed once."""
+    marked = df.select("*", F.try_parse_json(with_end_mark(text)).alias("_marked"))
+    return marked.withColumn(name, before_end_mark("_marked", text)).drop("_marked")
 
 
 def member(v: Column, name: str) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlake.functions import decode_utf8, is_valid_utf8, parse_json
+from formlake.functions import decode_utf8, is_valid_utf8, with_end_mark
 from formlake.schemas import INT32_MAX, INT32_MIN, RESPONSE_EVENT, RESPONSES_TOPIC, SUBMITTED_EVENT, SUBMISSIONS_TOPIC
 
 KINDS = {
@@ -68,14 +68,16 @@ def check_events(records: DataFrame, kind: str) -> DataFrame:
         (F.col("value").isNull()).alias("_null_value"),
         (F.col("value").isNotNull() & ~is_valid_utf8("value")).alias("_bad_utf8"),
     )
-    parsed = decoded.select("*", parse_json("raw_payload").alias("_v"))
+    # The value is the first element of the parsed list; ``_whole`` tells that nothing follows it.
+    parsed = decoded.select("*", F.try_parse_json(with_end_mark("raw_payload")).alias("_v")).selectExpr(
+        "*", "coalesce(try_variant_get(_v, '$[1]', 'bigint') = xxhash64(raw_payload), false) AS _whole")
     # Text that parses and starts with a brace is an object; member names are
     # listed only for text that failed to parse, to tell repeated names apart.
     members = parsed.select(
         "*",
-        F.when(F.col("_v").isNotNull(), F.col("raw_payload").rlike(r"^\s*\{")).alias("_is_object"),
-        F.when(F.col("_v").isNull(), F.json_object_keys("raw_payload")).alias("_keys"),
-    ).selectExpr("*", *[f"try_variant_get(_v, '$.{n}', 'variant') AS _m_{n}" for n in names])
+        F.when(F.col("_whole"), F.col("raw_payload").rlike(r"^\s*\{")).alias("_is_object"),
+        F.when(~F.col("_whole"), F.json_object_keys("raw_payload")).alias("_keys"),
+    ).selectExpr("*", *[f"try_variant_get(_v, '$[0].{n}', 'variant') AS _m_{n}" for n in names])
     kinds = members.selectExpr("*", *[f"{_kind_sql(f'_m_{n}')} AS _k_{n}" for n in names])
     typed = kinds.selectExpr(
         "*",
@@ -114,8 +116,8 @@ def check_events(records: DataFrame, kind: str) -> DataFrame:
         "CASE WHEN _null_value THEN 'null_value' END",
         "CASE WHEN _bad_utf8 THEN 'invalid_utf8' END",
         f"CASE WHEN NOT _null_value AND {duplicate_names} THEN 'duplicate_member' END",
-        f"CASE WHEN NOT _null_value AND NOT {duplicate_names} AND _v IS NULL THEN 'malformed_json' END",
-        "CASE WHEN _v IS NOT NULL AND NOT _is_object THEN 'not_object' END",
+        f"CASE WHEN NOT _null_value AND NOT {duplicate_names} AND NOT _whole THEN 'malformed_json' END",
+        "CASE WHEN _whole AND NOT _is_object THEN 'not_object' END",
     ])
     reasons = (
         "array_sort(array_distinct(array_compact(CASE WHEN _is_object "

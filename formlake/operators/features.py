@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake.functions import utc_date, utc_month
-from formlake.operators.joins import broadcast_if_small
 from formlake.operators.marts import submissions_once
 
 SECONDS_PER_DAY = 86_400
@@ -92,32 +91,6 @@ def feature_view_asof(predictions: DataFrame, velocity: DataFrame) -> DataFrame:
     )
 
 
-def _label_rows(scored: DataFrame, last_event_ts, ready_at: float, risk_below: float) -> DataFrame:
-    """Labels per (respondent, cutoff, horizon_days) from the respondent's scored
-    submissions next to each of its cutoffs."""
-    horizon_end = F.timestamp_micros(
-        F.unix_micros("cutoff") + F.col("horizon_days").cast("long") * F.lit(SECONDS_PER_DAY * 1_000_000)
-    )
-    rows = scored.withColumn("_end", horizon_end)
-    in_horizon = (F.col("event_ts") >= F.col("cutoff")) & (F.col("event_ts") < F.col("_end"))
-    agg = rows.groupBy("respondent_id", "cutoff", "horizon_days").agg(
-        F.count_if(F.col("event_ts") < F.col("cutoff")).alias("_before"),
-        F.count_if(in_horizon).alias("_in_horizon"),
-        F.max_by(F.col("score"), F.when(in_horizon & F.col("score").isNotNull(),
-                                         F.struct("event_ts", "submission_id"))).alias("_latest"),
-        F.max("_end").alias("_end"),
-    ).filter(F.col("_before") > 0)
-    closed = F.col("_end") <= last_event_ts
-    latest = F.when(closed, F.col("_latest"))
-    return agg.select(
-        "respondent_id", "cutoff", "horizon_days",
-        F.when(closed, F.col("_in_horizon") == 0).alias("churn"),
-        latest.alias("latest_score"),
-        F.when(latest.isNotNull(), latest >= ready_at).alias("ready"),
-        F.when(latest.isNotNull(), latest < risk_below).alias("at_risk"),
-    )
-
-
 def _scored_submissions(valid_subs: DataFrame, scores: DataFrame) -> DataFrame:
     subs = submissions_once(valid_subs).select("submission_id", "respondent_id", "event_ts")
     return subs.join(scores.select("submission_id", "score"), "submission_id", "left")
@@ -128,11 +101,8 @@ def outcome_labels(valid_subs: DataFrame, scores: DataFrame, cutoff: dt.datetime
     """Churn, readiness and risk per respondent with a submission before ``cutoff``,
     over the horizon [cutoff, cutoff + horizon_days).  All three are null while the
     horizon is still open (it ends after the last submission event)."""
-    last_event = valid_subs.agg(F.max("event_ts")).scalar()
-    scored = _scored_submissions(valid_subs, scores).select(
-        "*", F.lit(cutoff).cast("timestamp").alias("cutoff"), F.lit(horizon_days).alias("horizon_days")
-    )
-    labelled = _label_rows(scored, last_event, ready_at, risk_below)
+    targets = valid_subs.select("respondent_id", F.lit(cutoff).cast("timestamp").alias("cutoff"), F.lit(horizon_days).alias("horizon_days"))
+    labelled = horizon_labels(valid_subs, scores, targets, ready_at, risk_below)
     return labelled.select("respondent_id", "cutoff", "churn", "latest_score", "ready", "at_risk")
 
 
@@ -141,22 +111,43 @@ def horizon_labels(valid_subs: DataFrame, scores: DataFrame, targets: DataFrame,
     """Outcome labels for each (respondent_id, cutoff, horizon_days) in ``targets``
     whose respondent has a submission before the cutoff.
 
-    Each submission meets only its own respondent's cutoffs.  The targets are
-    broadcast when small, so a respondent with a large share of the submissions
-    is never gathered into one task.
+    A submission counts once, towards the first of its respondent's horizon ends after
+    it.  Running figures over those few ends then give the first, the last and the last
+    scored submission before each; one that lies before the cutoff means an empty horizon.
     """
-    last_event = valid_subs.agg(F.max("event_ts")).scalar()
-    scored = _scored_submissions(valid_subs, scores).join(
-        broadcast_if_small(targets.select("respondent_id", "cutoff", "horizon_days").distinct()), "respondent_id"
+    last_event_ts = valid_subs.agg(F.max("event_ts")).scalar()
+    horizon_end = F.timestamp_micros(
+        F.unix_micros("cutoff") + F.col("horizon_days").cast("long") * F.lit(SECONDS_PER_DAY * 1_000_000)
+    )
+    wanted = targets.select("respondent_id", "cutoff", "horizon_days").distinct().withColumn("_end", horizon_end)
+    ends = wanted.groupBy("respondent_id").agg(F.array_sort(F.collect_set("_end")).alias("_ends"))
+    per_end = (
+        _scored_submissions(valid_subs, scores).join(ends, "respondent_id")
+        .withColumn("_end", F.get(F.filter("_ends", lambda e: e > F.col("event_ts")), F.lit(0)))
+        .filter(F.col("_end").isNotNull())
+        .groupBy("respondent_id", "_end").agg(
+            F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"),
+            F.max(F.when(F.col("score").isNotNull(), F.struct("event_ts", "submission_id", "score"))).alias("_scored"))
+    )
+    so_far = Window.partitionBy("respondent_id").orderBy("_end")
+    known = wanted.join(per_end, ["respondent_id", "_end"], "left").select(
+        "respondent_id", "cutoff", "horizon_days", (F.col("_end") <= last_event_ts).alias("_closed"),
+        F.min("_first").over(so_far).alias("_first"), F.max("_last").over(so_far).alias("_last"),
+        F.max("_scored").over(so_far).alias("_scored"),
+    ).filter(F.col("_first") < F.col("cutoff"))
+    latest = F.when(F.col("_closed") & (F.col("_scored.event_ts") >= F.col("cutoff")), F.col("_scored.score"))
+    return known.select(
+        "respondent_id", "cutoff", "horizon_days",
+        F.when(F.col("_closed"), F.col("_last") < F.col("cutoff")).alias("churn"),
+        latest.alias("latest_score"), (latest >= ready_at).alias("ready"), (latest < risk_below).alias("at_risk"),
     )
-    return _label_rows(scored, last_event, ready_at, risk_below)
 
 
 def answer_drift(current: DataFrame, questions: DataFrame, baseline_year: int = 2025,
                  current_year: int = 2026, floor: float = 1e-6) -> DataFrame:
     """Population stability index per question between two years of answered
     current answers, over rating, single-select and boolean questions."""
-    q = broadcast_if_small(
+    q = (
         questions.filter(F.col("question_type").isin("rating", "single_select", "boolean"))
         .select("template_id", "question_key", "question_type")
     )
@@ -235,8 +226,8 @@ def publish_to_first_completion(templates: DataFrame, completeness: DataFrame) -
     published = templates.filter(F.col("status") == "published").select("template_id", "created_at")
     complete = completeness.filter("complete").select("template_id", "submitted_at")
     first = (
-        published.join(complete, "template_id", "left")
-        .filter(F.col("submitted_at").isNull() | (F.col("submitted_at") >= F.col("created_at")))
+        complete.join(published, "template_id")
+        .filter(F.col("submitted_at") >= F.col("created_at"))
         .groupBy("template_id", "created_at")
         .agg(F.min("submitted_at").alias("first_complete_at"))
     )

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.functions import json_kind
-from formlake.operators.joins import broadcast_if_small
 from formlake.schemas import DEFAULT_CHANNEL, DRAFT_ANSWERS
 
 DRAFT_KEY = ["draft_id", "question_key"]
@@ -94,7 +93,7 @@ def assemble_submissions(edits: DataFrame, encoded: DataFrame, questions: DataFr
     """Each draft as a submission request: one answer per question of its
     template in question order, all slots null where untouched.  Edits to keys
     absent from the template are not sent; without questions the list is empty."""
-    q = broadcast_if_small(questions.select("template_id", "question_key", "ordinal"))
+    q = questions.select("template_id", "question_key", "ordinal")
     slots = drafts(edits).join(q, "template_id", "left").join(encoded, DRAFT_KEY, "left")
     nested = slots.groupBy("draft_id", "template_id", "respondent_id", "last_edited_at").agg(
         F.array_sort(F.collect_list(F.when(F.col("question_key").isNotNull(), F.struct(
@@ -114,7 +113,7 @@ def assemble_submissions(edits: DataFrame, encoded: DataFrame, questions: DataFr
 def form_completion(edits: DataFrame, questions: DataFrame) -> DataFrame:
     """Per draft: the template's questions, how many were touched by any edit,
     the ratio and the percent rounded half up."""
-    q = broadcast_if_small(questions.select("template_id", "question_key"))
+    q = questions.select("template_id", "question_key")
     per_template = q.groupBy("template_id").agg(F.count(F.lit(1)).alias("questions"))
     touched = (
         edits.select("draft_id", "template_id", "question_key").distinct()

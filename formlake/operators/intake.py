@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlake.functions import iso_local_text, json_kind, lax_integer, member, parse_json, stable_id
-from formlake.operators.joins import broadcast_if_small
+from formlake.functions import iso_local_text, json_kind, lax_integer, member, stable_id, with_json
 from formlake.schemas import (
     CHANNEL_LEN,
     DEFAULT_CHANNEL,
@@ -94,9 +93,9 @@ def _duplicate_keys(keys: Column) -> Column:
 
 def _document(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id with its body parsed."""
+    once = requests.dropDuplicates(["request_id"]).select("request_id", "received_at", "body")
     return (
-        requests.dropDuplicates(["request_id"])
-        .select("request_id", "received_at", "body", parse_json("body").alias("doc"))
+        with_json(once, "body", "doc")
         .withColumn("_is_object", F.coalesce(F.col("body").rlike(r"^\s*\{") & F.col("doc").isNotNull(), F.lit(False)))
     )
 
@@ -207,7 +206,7 @@ def admit_submissions(requests: DataFrame, templates: DataFrame) -> DataFrame:
         f"ELSE concat(array_compact(array({header_errors})), "
         "coalesce(flatten(_typed.errors), CAST(array() AS array<string>))) END AS _errors",
     )
-    known = broadcast_if_small(templates.select("template_id").distinct().withColumn("_known", F.lit(True)))
+    known = templates.select("template_id").distinct().withColumn("_known", F.lit(True))
     with_template = checked.join(known, "template_id", "left")
     errors = F.array_sort(F.array_distinct(F.array_compact(F.concat(
         F.col("_errors"),

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from formlake.functions import compact_json, decode_utf8, member, parse_json
+from formlake.functions import compact_json, decode_utf8
 from formlake.schemas import SILVER_RESPONSE, SILVER_SUBMISSION
 
 SILVER_RESPONSE_COLUMNS = [f.name for f in SILVER_RESPONSE.fields]
@@ -36,21 +37,29 @@ def to_bronze(records: DataFrame, now: Column | None = None) -> DataFrame:
 
 def parse_submission_payload(payload: DataFrame, text_col: str = "raw_payload") -> DataFrame:
     """Permissive typed parse of submission event text into the eight Silver columns."""
-    return payload.select(F.from_json(F.col(text_col), SILVER_SUBMISSION).alias("e")).select("e.*")
+    return _typed(payload, text_col, SILVER_SUBMISSION).select("e.*")
+
+
+def _typed(payload: DataFrame, text_col: str, schema: StructType) -> DataFrame:
+    """Add ``e``, the text's members by type; null unless the text is one JSON object."""
+    # The mark is the event_type of a second object, so one typed parse reads both.
+    mark = F.xxhash64(text_col).cast("string")
+    both = F.concat(F.lit("["), F.col(text_col), F.lit(',{"event_type":"'), mark, F.lit('"}]'))
+    parsed = payload.select("*", F.from_json(both, ArrayType(schema)).alias("_both"))
+    whole = F.get("_both", F.lit(1))["event_type"] == mark
+    return parsed.withColumn("e", F.when(whole, F.get("_both", F.lit(0)))).drop("_both")
 
 
 def parse_response_payload(payload: DataFrame, text_col: str = "raw_payload", lossless: bool = False) -> DataFrame:
     """Permissive typed parse of response event text into the nine Silver columns.
     With ``lossless`` an extra ``answer_json_text`` keeps the answer_json member as
     compact JSON text, so bare lists and nested values survive."""
-    cols = [F.from_json(F.col(text_col), SILVER_RESPONSE).alias("e")]
-    if lossless:
-        cols.append(compact_json(member(parse_json(F.col(text_col)), "answer_json")).alias("answer_json_text"))
-    parsed = payload.select(*cols)
+    parsed = _typed(payload, text_col, SILVER_RESPONSE)
     out = [F.col(f"e.{c}").alias(c) for c in SILVER_RESPONSE_COLUMNS]
     if lossless:
+        kept = F.from_json(F.col(text_col), "answer_json variant")["answer_json"]
         # A value that is not a JSON object has no members at all.
-        out.append(F.when(F.col("e").isNotNull(), F.col("answer_json_text")).alias("answer_json_text"))
+        out.append(F.when(F.col("e").isNotNull(), compact_json(kept)).alias("answer_json_text"))
     return parsed.select(*out)
 
 

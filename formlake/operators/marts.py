@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake.functions import answered, utc_date
-from formlake.operators.joins import broadcast_if_small
 
 GROUP_KEY = ["template_id", "question_key"]
 
@@ -102,12 +101,19 @@ def submissions_once(valid_submissions: DataFrame) -> DataFrame:
 def rating_answers(current: DataFrame, questions: DataFrame) -> DataFrame:
     """Current answers to rating questions of their template whose value is 1 to 5,
     with the question's section."""
-    ratings = broadcast_if_small(
+    ratings = (
         questions.filter(F.col("question_type") == "rating").select("template_id", "question_key", "section_key")
     )
     return current.join(ratings, GROUP_KEY).filter(F.col("answer_numeric").between(1, 5))
 
 
+def score_events(scores: DataFrame) -> DataFrame:
+    """One submission_scored event per scored submission, as (key, value) records."""
+    event = F.struct(F.lit("submission_scored").alias("event_type"), *scores.columns)
+    return scores.select(F.encode("submission_id", "UTF-8").alias("key"),
+                         F.encode(F.to_json(event, {"ignoreNullFields": "false"}), "UTF-8").alias("value"))
+
+
 def submission_scores(current: DataFrame, valid_submissions: DataFrame, questions: DataFrame,
                       weights: DataFrame | None = None) -> DataFrame:
     """Per submission: the mean of its 1-5 rating answers scaled to 0-100, null
@@ -115,7 +121,7 @@ def submission_scores(current: DataFrame, valid_submissions: DataFrame, question
     mean; questions without a weight count 1."""
     ratings = rating_answers(current, questions)
     if weights is not None:
-        ratings = ratings.join(broadcast_if_small(weights.select(*GROUP_KEY, "weight")), GROUP_KEY, "left")
+        ratings = ratings.join(weights.select(*GROUP_KEY, "weight"), GROUP_KEY, "left")
         weight = F.coalesce(F.col("weight").cast("double"), F.lit(1.0))
     else:
         weight = F.lit(1.0)
@@ -189,7 +195,7 @@ def answer_list(answer_json: str = "answer_json"):
 def multi_select_entropy(current: DataFrame, questions: DataFrame) -> DataFrame:
     """Shannon entropy in bits of the option shares of all selections, per
     multi-select question."""
-    multi = broadcast_if_small(
+    multi = (
         questions.filter(F.col("question_type") == "multi_select").select(*GROUP_KEY)
     )
     selections = (

@@ -27,7 +27,7 @@ FEATURES = ["submissions_day", "submissions_30d", "days_since_feature", "has_his
 
 
 def training_examples(feature_view: DataFrame, labels: DataFrame) -> DataFrame:
-    """Feature rows joined with their labels on (respondent_id, as_of)."""
+    """Feature rows with their labels on (respondent_id, as_of), null where unknown."""
     features = feature_view.select(
         "respondent_id", "as_of",
         F.coalesce(F.col("submissions_day"), F.lit(0)).cast("double").alias("submissions_day"),
@@ -36,17 +36,23 @@ def training_examples(feature_view: DataFrame, labels: DataFrame) -> DataFrame:
         .alias("days_since_feature"),
         F.col("feature_day").isNotNull().cast("double").alias("has_history"),
     ).dropDuplicates(["respondent_id", "as_of"])
-    return features.join(labels.withColumnRenamed("cutoff", "as_of"), ["respondent_id", "as_of"])
+    return features.join(labels.withColumnRenamed("cutoff", "as_of"), ["respondent_id", "as_of"], "left")
 
 
 def train_and_score(examples: DataFrame, train_until: dt.datetime, version: str,
                     horizon_days: int = 90) -> DataFrame:
-    """Fit one model per target on the examples before ``train_until`` and score
-    all examples.  Columns follow the predictions table, plus ``split``."""
+    """Fit one model per target on the examples whose horizon closed by ``train_until``
+    and score all examples, labelled or not.  Columns follow the predictions table, plus
+    ``split``: train, test (as_of at or after ``train_until``) or gap, whose outcomes run
+    past the split.  A target without training examples is not scored."""
+    closed = F.date_add("as_of", horizon_days) <= F.lit(train_until)
+    split = F.when(closed, F.lit("train")).when(F.col("as_of") >= F.lit(train_until), F.lit("test")).otherwise(F.lit("gap"))
     scored_parts = []
     for target in TARGETS:
-        labelled = examples.filter(F.col(target).isNotNull()).withColumn("label", F.col(target).cast("double"))
-        train = labelled.filter(F.col("as_of") < F.lit(train_until))
+        labelled = examples.withColumn("label", F.col(target).cast("double"))
+        train = labelled.filter(closed & F.col("label").isNotNull())
+        if train.isEmpty():
+            continue
         model = Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LogisticRegression(maxIter=50, regParam=0.01),
@@ -59,9 +65,11 @@ def train_and_score(examples: DataFrame, train_until: dt.datetime, version: str,
             vector_to_array("probability")[1].alias("score"),
             (F.col("prediction") == 1.0).alias("predicted"),
             F.current_timestamp().alias("scored_at"),
-            F.when(F.col("as_of") < F.lit(train_until), F.lit("train")).otherwise(F.lit("test")).alias("split"),
+            split.alias("split"),
         )
         scored_parts.append(scored)
+    if not scored_parts:
+        raise ValueError(f"no outcome closed by {train_until}: nothing to train on")
     out = scored_parts[0]
     for part in scored_parts[1:]:
         out = out.unionByName(part)

@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlake.functions import decode_utf8, json_kind, member, parse_json
-from formlake.operators.joins import broadcast_if_small
+from formlake.functions import decode_utf8, json_kind, member, with_json
 from formlake.operators.marts import answer_list, submissions_once
 from formlake.schemas import (
     SILVER_RESPONSE,
@@ -94,6 +93,9 @@ def _keyed(df: DataFrame, rule: str, key_1: str, key_2: str | None) -> DataFrame
     )
 
 
+UNIQUE_RULES = ("templates_pk", "questions_pk", "questions_template_key", "submissions_pk", "responses_submission_key")
+
+
 def key_inputs(templates: DataFrame, questions: DataFrame, valid_subs: DataFrame, valid_resps: DataFrame) -> DataFrame:
     """Every keyed row of the five unique-key rules as (rule, key_1, key_2)."""
     return (
@@ -118,9 +120,9 @@ def check_unique(keyed: DataFrame) -> DataFrame:
 def object_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id whose body is a JSON object, with the parsed
     body as ``doc``.  Rows with the same request_id are copies."""
+    once = requests.dropDuplicates(["request_id"]).select("request_id", "received_at", "body")
     return (
-        requests.dropDuplicates(["request_id"])
-        .select("request_id", "received_at", "body", parse_json("body").alias("doc"))
+        with_json(once, "body", "doc")
         .filter(F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{"))
     )
 
@@ -198,7 +200,7 @@ def template_question_types(template_object_reqs: DataFrame) -> DataFrame:
 def check_references(templates: DataFrame, questions: DataFrame, valid_subs: DataFrame,
                      valid_resps: DataFrame) -> DataFrame:
     """Children whose parent does not exist, with the number of child rows."""
-    template_ids = broadcast_if_small(templates.select("template_id").distinct())
+    template_ids = templates.select("template_id").distinct()
     q = questions.join(template_ids, "template_id", "left_anti").groupBy(
         F.lit("question_template").alias("rule"), F.col("question_id").alias("child_key")
     ).agg(F.count(F.lit(1)).alias("rows"))
@@ -242,7 +244,9 @@ def quality_report(submission_records: DataFrame, response_records: DataFrame, t
         F.sum("n").cast("long").alias("checked"),
         F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).cast("long").alias("failed"),
     )
-    parts.append(unique_rows)
+    # A rule whose input is empty still has its row.
+    rules = templates.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, UNIQUE_RULES))).alias("rule"))
+    parts.append(rules.join(unique_rows, "rule", "left").fillna(0, ["checked", "failed"]))
 
     violations = check_bounds(submission_object_reqs)
     flags = violations.groupBy("request_id").agg(
@@ -259,7 +263,7 @@ def quality_report(submission_records: DataFrame, response_records: DataFrame, t
         F.col("question_type").isNull() | ~F.col("question_type").isin(*QUESTION_TYPES),
     )]))
 
-    template_ids = broadcast_if_small(templates.select("template_id").distinct().withColumn("_t", F.lit(True)))
+    template_ids = templates.select("template_id").distinct().withColumn("_t", F.lit(True))
     sub_ids = valid_subs.select("submission_id").distinct().withColumn("_s", F.lit(True))
     parts.append(_rule_rows(questions.join(template_ids, "template_id", "left"),
                             [("question_template", F.col("_t").isNull())]))
@@ -293,10 +297,10 @@ def option_labels(options_json: Column) -> Column:
 def check_answers(current: DataFrame, valid_subs: DataFrame, questions: DataFrame) -> DataFrame:
     """Answers that do not fit their template: unknown_key, wrong_slot,
     option_not_offered, rating_out_of_range and missing_required."""
-    q = broadcast_if_small(questions.select(
+    q = questions.select(
         "template_id", "question_key", "question_type", "required",
         option_labels(F.col("options_json")).alias("labels"),
-    ))
+    )
     known_keys = q.select("template_id", "question_key")
     unknown = current.join(known_keys, ["template_id", "question_key"], "left_anti").select(
         "submission_id", "question_key", F.lit("unknown_key").alias("issue")
@@ -362,7 +366,7 @@ def submission_completeness(valid_subs: DataFrame, current: DataFrame, questions
     """Per submission: required questions of its template, how many have an
     answered current answer, and whether all do."""
     subs = submissions_once(valid_subs).select("submission_id", "template_id", F.col("event_ts").alias("submitted_at"))
-    required = broadcast_if_small(questions.filter("required").select("template_id", "question_key"))
+    required = questions.filter("required").select("template_id", "question_key")
     per_template = required.groupBy("template_id").agg(F.count(F.lit(1)).alias("required_questions"))
     answered_required = (
         current.filter("answered").select("submission_id", "question_key")

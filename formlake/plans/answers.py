@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formlake.operators import history, marts
 from formlake.plans import inputs
+from formlake.session import lake_dir
+from formlake.sources.lakehouse import Lakehouse
+
+
+def _lake(spark: SparkSession) -> Lakehouse:
+    return Lakehouse(spark, lake_dir(spark, "answers"))
 
 
 def answer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,8 +20,9 @@ def answer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest revision of every submission and question, with an answered flag."""
-    return inputs.current_answers(spark, data_dir)
+    """The latest revision of every submission and question, with an answered flag,
+    written as the snapshot table."""
+    return _lake(spark).materialize(inputs.current_answers(spark, data_dir), "silver.current_answers", mode="overwrite")
 
 
 def respondent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +34,23 @@ def respondent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_question_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily re-aggregable metrics per template and question."""
-    return marts.fact_question_metric(inputs.distinct_response_events(spark, data_dir))
+    """Daily re-aggregable metrics per template and question, in a table partitioned by day."""
+    metrics = marts.fact_question_metric(inputs.distinct_response_events(spark, data_dir))
+    written = _lake(spark).materialize(metrics.repartition("event_date"), "gold.fact_question_metric", mode="overwrite",
+                                       partition_by=["event_date"])
+    return written.select(*metrics.columns)
 
 
 def submission_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per submission, the mean 1-5 rating scaled to 0-100."""
-    return marts.submission_scores(
+    """Per submission, the mean 1-5 rating scaled to 0-100; one scoring event for each
+    goes to the scores topic."""
+    scores = _lake(spark).materialize(marts.submission_scores(
         inputs.current_answers(spark, data_dir),
         inputs.valid_submissions(spark, data_dir),
         inputs.questions(spark, data_dir),
-    )
+    ), "gold.submission_scores", mode="overwrite")
+    _lake(spark).materialize(marts.score_events(scores), "topics.assessment_scores", mode="overwrite")
+    return scores
 
 
 def question_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from formlake.operators import dimensions, privacy
 from formlake.plans import inputs
-from formlake.session import work_dir
+from formlake.session import lake_dir
 from formlake.sources.lakehouse import Lakehouse
 
-# The default pseudonymisation secret of the sample jobs.  Deployments pass
-# their own.
+# The secret of sample runs.  Deployments pass their own or set TOKEN_SECRET_KEY.
+TOKEN_SECRET_KEY = "spark.formlake.token.secret"
 SAMPLE_SECRET = "formlake-sample-secret"
 
 
@@ -39,7 +39,7 @@ def template_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome, kept_templates, kept_questions = dimensions.delete_templates(
         templates, questions, inputs.valid_submissions(spark, data_dir), ids
     )
-    lake = Lakehouse(spark, work_dir(spark, "catalogue"))
+    lake = Lakehouse(spark, lake_dir(spark, "catalogue"))
     lake.materialize(kept_templates, "core.assessment_templates", mode="overwrite")
     lake.materialize(kept_questions, "core.questions", mode="overwrite")
     return outcome
@@ -55,19 +55,21 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_time(inputs.valid_submissions(spark, data_dir))
 
 
-def pii_tokenization(spark: SparkSession, data_dir: str, secret: str = SAMPLE_SECRET) -> DataFrame:
+def pii_tokenization(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Submission events with respondent tokens and no contact data; the vault is
     written apart from the analytic copy."""
+    secret = secret or spark.conf.get(TOKEN_SECRET_KEY, SAMPLE_SECRET)
     subs = inputs.valid_submissions(spark, data_dir)
-    lake = Lakehouse(spark, work_dir(spark, "privacy"))
+    lake = Lakehouse(spark, lake_dir(spark, "privacy"))
     lake.materialize(privacy.pii_vault(subs, secret), "vault.respondent_pii", mode="overwrite")
     return lake.materialize(privacy.tokenize_pii(subs, secret), "silver.fact_assessment_submission_safe",
                             mode="overwrite")
 
 
-def pii_vault(spark: SparkSession, data_dir: str, secret: str = SAMPLE_SECRET) -> DataFrame:
+def pii_vault(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """The vault mapping respondent tokens back to ids and contact data."""
-    lake = Lakehouse(spark, work_dir(spark, "vault"))
+    secret = secret or spark.conf.get(TOKEN_SECRET_KEY, SAMPLE_SECRET)
+    lake = Lakehouse(spark, lake_dir(spark, "vault"))
     vault = privacy.pii_vault(inputs.valid_submissions(spark, data_dir), secret)
     return lake.materialize(vault, "vault.respondent_pii", mode="overwrite")
 

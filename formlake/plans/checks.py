@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formlake.operators import quality
 from formlake.plans import inputs
-from formlake.session import work_dir
+from formlake.session import lake_dir
 from formlake.sources.lakehouse import Lakehouse
 
 
@@ -63,10 +63,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report, written as a table stamped with the run time."""
-    lake = Lakehouse(spark, work_dir(spark, "quality"))
+    lake = Lakehouse(spark, lake_dir(spark, "quality"))
     report = quality_report(spark, data_dir).withColumn("run_time", F.current_timestamp())
     written = lake.materialize(report, "gold.data_quality_report", mode="append")
-    return written.select("rule", "checked", "failed", "passed")
+    latest = written.agg(F.max("run_time").alias("run_time"))
+    return written.join(latest, "run_time").select("rule", "checked", "failed", "passed")
 
 
 def answer_checks(spark: SparkSession, data_dir: str) -> DataFrame:

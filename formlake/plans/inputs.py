@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formlake.operators import contract, history, layers
 from formlake.sources import read_table
-from formlake.sources.tables import spread
 
 
 def templates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,16 +17,16 @@ def questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submission_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "submission_messages"))
+    return read_table(spark, data_dir, "submission_messages")
 
 
 def response_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "response_messages"))
+    return read_table(spark, data_dir, "response_messages")
 
 
 def requests(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Request documents (``submission_requests`` or ``template_requests``)."""
-    return spread(read_table(spark, data_dir, name))
+    return read_table(spark, data_dir, name)
 
 
 def silver_responses(spark: SparkSession, data_dir: str) -> DataFrame:

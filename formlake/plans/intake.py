@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from formlake.operators import forms, intake, layers, marts
 from formlake.plans import inputs
-from formlake.session import work_dir
+from formlake.schemas import RESPONSES_TOPIC, SUBMISSIONS_TOPIC
+from formlake.session import lake_dir
 from formlake.sources import read_table
-from formlake.sources.lakehouse import Lakehouse
+from formlake.sources.lakehouse import BRONZE_RESPONSES, BRONZE_SUBMISSIONS, SILVER_RESPONSES, SILVER_SUBMISSIONS, Lakehouse
 
 SUBMISSION_DECISIONS = "intake.submission_decisions"
 TEMPLATE_DECISIONS = "intake.template_decisions"
@@ -39,50 +40,65 @@ class IntakeRun:
         return intake.accepted(self.decisions)
 
 
+def missing_from(rows: DataFrame, lake: Lakehouse, table: str, key: str) -> DataFrame:
+    """The rows whose ``key`` the table does not hold yet.  All rows of a key are written
+    in one commit, so a run that is repeated, or resumed after a failure between two
+    tables, adds exactly what is missing."""
+    if not lake.exists(table):
+        return rows
+    held = lake.read(table).select(F.col(key).alias("_held")).distinct()
+    return rows.join(held, F.col(key).eqNullSafe(F.col("_held")), "left_anti")
+
+
 def publish_events(events: DataFrame, lake: Lakehouse, table: str, *, bootstrap_servers: str | None = None,
                    topic: str | None = None) -> None:
-    """Publish (key, value) events to Kafka when servers are given, else append
-    them to a file-backed topic table in the lakehouse."""
+    """Publish the (key, value) events that the topic table does not hold yet: to Kafka
+    when servers are given, then to the table, which records what was published."""
+    new = missing_from(events, lake, table, "key")
     if bootstrap_servers:
-        (events.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+        (new.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
          .option("topic", topic).save())
-    else:
-        lake.append(events, table)
+    lake.append(new, table)
 
 
-def run_submission_intake(requests: DataFrame, templates: DataFrame, lake: Lakehouse) -> IntakeRun:
-    """Decide submission documents, persist the decisions once, write the core
-    rows, then publish both event kinds."""
-    lake.materialize(intake.admit_submissions(requests, templates), SUBMISSION_DECISIONS, mode="append")
+def run_submission_intake(requests: DataFrame, templates: DataFrame, lake: Lakehouse, *,
+                          bootstrap_servers: str | None = None) -> IntakeRun:
+    """Decide the submission documents not decided before, persist the decisions once,
+    write the core rows, then publish both event kinds.  Running it again is harmless."""
+    new = missing_from(requests, lake, SUBMISSION_DECISIONS, "request_id")
+    lake.append(intake.admit_submissions(new, templates), SUBMISSION_DECISIONS)
     run = IntakeRun(lake, lake.read(SUBMISSION_DECISIONS))
     admitted = run.admitted
     lake.create_core_tables()
-    lake.append(intake.submission_rows(admitted), "core.submissions")
-    lake.append(intake.response_rows(admitted), "core.responses")
-    publish_events(intake.submission_events(admitted), lake, SUBMISSION_TOPIC_TABLE)
-    publish_events(intake.response_events(admitted), lake, RESPONSE_TOPIC_TABLE)
+    for rows, table in ((intake.submission_rows(admitted), "core.submissions"), (intake.response_rows(admitted), "core.responses")):
+        lake.append(missing_from(rows, lake, table, "submission_id"), table)
+    publish_events(intake.submission_events(admitted), lake, SUBMISSION_TOPIC_TABLE,
+                   bootstrap_servers=bootstrap_servers, topic=SUBMISSIONS_TOPIC)
+    publish_events(intake.response_events(admitted), lake, RESPONSE_TOPIC_TABLE,
+                   bootstrap_servers=bootstrap_servers, topic=RESPONSES_TOPIC)
     return run
 
 
 def run_template_intake(requests: DataFrame, lake: Lakehouse) -> IntakeRun:
-    """Decide template documents, persist the decisions once and append the
-    accepted templates and their questions to the catalogue."""
-    lake.materialize(intake.admit_templates(requests), TEMPLATE_DECISIONS, mode="append")
+    """Decide the template documents not decided before, persist the decisions once and
+    append the accepted templates and their questions to the catalogue."""
+    new = missing_from(requests, lake, TEMPLATE_DECISIONS, "request_id")
+    lake.append(intake.admit_templates(new), TEMPLATE_DECISIONS)
     run = IntakeRun(lake, lake.read(TEMPLATE_DECISIONS))
     lake.create_core_tables()
-    lake.append(intake.template_rows(run.admitted), "core.assessment_templates")
-    lake.append(intake.question_rows(run.admitted), "core.questions")
+    for rows, table in ((intake.template_rows(run.admitted), "core.assessment_templates"), (intake.question_rows(run.admitted), "core.questions")):
+        lake.append(missing_from(rows, lake, table, "template_id"), table)
     return run
 
 
 def _submission_run(spark: SparkSession, data_dir: str) -> IntakeRun:
-    lake = Lakehouse(spark, work_dir(spark, "intake"))
+    lake = Lakehouse(spark, lake_dir(spark, "intake"))
     return run_submission_intake(inputs.requests(spark, data_dir, "submission_requests"),
                                  inputs.templates(spark, data_dir), lake)
 
 
 def _template_run(spark: SparkSession, data_dir: str) -> IntakeRun:
-    lake = Lakehouse(spark, work_dir(spark, "template-intake"))
+    lake = Lakehouse(spark, lake_dir(spark, "template-intake"))
     return run_template_intake(inputs.requests(spark, data_dir, "template_requests"), lake)
 
 
@@ -143,12 +159,13 @@ def intake_to_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     staging to the exact overview mart."""
     run = _submission_run(spark, data_dir)
     events = run.lake.read(RESPONSE_TOPIC_TABLE)
-    silver_lake = run.lake
-    silver_lake.materialize(layers.to_bronze(events), "bronze.assessment_responses_raw", mode="append")
-    silver_lake.materialize(layers.to_silver_responses(events), "silver.fact_assessment_response", mode="append")
-    silver = silver_lake.read("silver.fact_assessment_response")
+    submitted = run.lake.read(SUBMISSION_TOPIC_TABLE)
+    run.lake.materialize(layers.to_bronze(submitted), BRONZE_SUBMISSIONS, mode="overwrite")
+    run.lake.materialize(layers.to_bronze(events), BRONZE_RESPONSES, mode="overwrite")
+    run.lake.materialize(layers.to_silver_submissions(submitted), SILVER_SUBMISSIONS, mode="overwrite")
+    silver = run.lake.materialize(layers.to_silver_responses(events), SILVER_RESPONSES, mode="overwrite")
     mart = marts.assessment_overview(layers.stage_responses(silver), exact=True)
-    return silver_lake.materialize(mart, "gold.mart_assessment_overview", mode="overwrite")
+    return run.lake.materialize(mart, "gold.mart_assessment_overview", mode="overwrite")
 
 
 def draft_documents(assembled: DataFrame) -> DataFrame:

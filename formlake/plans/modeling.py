@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formlake.operators import features, marts, model, quality
 from formlake.plans import inputs
-from formlake.session import work_dir
+from formlake.session import lake_dir
 from formlake.sources import read_table
 from formlake.sources.lakehouse import Lakehouse
 
@@ -48,7 +48,7 @@ def outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn, readiness and risk labels over 90 days after 2026-01-01, written as a table."""
     staged = inputs.Staged(spark, data_dir, "labels-inputs")
     labels = features.outcome_labels(staged.valid_submissions(), _scores(staged), LABEL_CUTOFF, LABEL_HORIZON_DAYS)
-    lake = Lakehouse(spark, work_dir(spark, "labels"))
+    lake = Lakehouse(spark, lake_dir(spark, "labels"))
     return lake.materialize(labels, "gold.outcome_labels", mode="overwrite")
 
 
@@ -91,7 +91,7 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = features.horizon_labels(valid_subs, _scores(staged), targets).select(
         "respondent_id", "cutoff", "churn", "ready", "at_risk"
     )
-    lake = Lakehouse(spark, work_dir(spark, "model"))
+    lake = Lakehouse(spark, lake_dir(spark, "model"))
     examples = lake.materialize(model.training_examples(feature_view, labels), "gold.model_examples",
                                 mode="overwrite")
     scored = model.train_and_score(examples, TRAIN_UNTIL, MODEL_VERSION)

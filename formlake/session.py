@@ -49,6 +49,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+LAKE_ROOT_KEY = "spark.formlake.root"
+
+
+def lake_dir(spark: SparkSession, name: str) -> str:
+    """Where the job ``name`` keeps its tables and stream checkpoints.
+
+    With ``spark.formlake.root`` set, that is a lasting folder below it: the next run
+    finds its tables, and a stream resumes where it stopped.  Otherwise it is a fresh
+    work folder."""
+    root = spark.conf.get(LAKE_ROOT_KEY, None)
+    return f"{root.rstrip('/')}/{name}" if root else work_dir(spark, name)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of the job ``name``."""
     return f"{checkpoint_root(spark)}/formlake/{name}-{uuid.uuid4().hex[:12]}"

@@ -24,24 +24,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over every core when it arrives in fewer splits than
-    the cluster has cores (a large file with few row groups), so that CPU-heavy
-    parsing runs in parallel.  A large input already has many splits and is left
-    as it is."""
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Spark Connect exposes neither; leave the scan to the server's splitting.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stream_glob(path: str) -> str:
     """A file stream needs a folder or a glob; a single file becomes a glob that
     matches only itself."""

@@ -2,7 +2,7 @@
 
 * ``merge_late_updates`` keeps a current-answer table up to date per micro-batch:
   the newest event time wins whatever the arrival order.
-* ``dedupe_events`` drops redeliveries within an event-time watermark.
+* ``keep_first_copies`` appends response events without redeliveries.
 * ``window_items`` and ``publish_window_metrics`` count distinct submissions and
   answers per template and event-time window for the metrics topic.
 * ``streaming_overview`` keeps the overview mart up to date.
@@ -27,6 +27,9 @@ from formlake.sources.lakehouse import Lakehouse
 CURRENT_COLUMNS = ["submission_id", "question_key", "template_id", "respondent_id", "event_ts", "answer_text",
                    "answer_numeric", "answer_json"]
 
+CURRENT_SCHEMA = ("submission_id string, question_key string, template_id string, respondent_id string, event_ts timestamp, "
+                  "answer_text string, answer_numeric int, answer_json string")
+
 
 # -- late updates -----------------------------------------------------------------
 def newest_per_answer(events: DataFrame) -> DataFrame:
@@ -88,6 +91,8 @@ def merge_late_updates(lake: Lakehouse, table: str):
         )
         try:
             touched = [r["bucket"] for r in events.select("bucket").distinct().collect()]
+            if not touched:
+                return
             manifest = _manifest(lake, table, before=batch_id)
             paths = _bucket_paths(lake, table, manifest, touched)
             merged = events.drop("bucket")
@@ -105,11 +110,11 @@ def merge_late_updates(lake: Lakehouse, table: str):
     return merge
 
 
-def read_current(lake: Lakehouse, table: str) -> DataFrame | None:
-    """The current-answer table as of the newest manifest."""
+def read_current(lake: Lakehouse, table: str) -> DataFrame:
+    """The current-answer table as of the newest manifest; empty before the first event."""
     manifest = _manifest(lake, table)
     if not manifest:
-        return None
+        return lake.spark.createDataFrame([], CURRENT_SCHEMA)
     paths = _bucket_paths(lake, table, manifest, sorted(manifest))
     return lake.spark.read.parquet(*paths)
 
@@ -119,15 +124,34 @@ DEDUP_COLUMNS = ["submission_id", "question_key", "event_ts", "template_id", "re
                  "answer_numeric", "answer_json"]
 
 
-def dedupe_events(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Contract-valid response events without redeliveries: the first copy of each
-    (submission, question, event time) within the watermark."""
-    return (
-        contract.valid_responses(records)
-        .withWatermark("event_ts", delay)
-        .dropDuplicates(["submission_id", "question_key", "event_ts"])
-        .select(*DEDUP_COLUMNS)
-    )
+EVENT_KEY = ["submission_id", "question_key", "event_ts"]
+
+
+def keep_first_copies(lake: Lakehouse, table: str):
+    """A foreachBatch function: append the batch's contract-valid response events
+    without redeliveries.  Of the copies of one (submission, question, event time) in
+    a batch, the one at the smallest (partition, offset) stays; a copy of an event
+    that an earlier batch kept goes.  Only events as recent as the batch's oldest are
+    read back for that."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        rest = [c for c in DEDUP_COLUMNS if c not in EVENT_KEY]
+        first = (
+            contract.valid_responses(batch).groupBy(*EVENT_KEY)
+            .agg(F.min_by(F.struct(*rest), F.struct("partition", "offset")).alias("first"))
+            .select(*EVENT_KEY, "first.*").persist()
+        )
+        try:
+            new = first
+            if batch_id:
+                oldest = first.agg(F.min("event_ts")).first()[0]
+                kept = lake.read_batches(table).filter((F.col("batch_id") < batch_id) & (F.col("event_ts") >= F.lit(oldest)))
+                new = first.join(kept.select(*EVENT_KEY), EVENT_KEY, "left_anti")
+            lake.write_batch(new.select(*DEDUP_COLUMNS), table, batch_id)
+        finally:
+            first.unpersist()
+
+    return keep
 
 
 # -- windowed metrics ---------------------------------------------------------------
@@ -174,6 +198,9 @@ def metrics_events(rows: DataFrame) -> DataFrame:
     )
 
 
+WRITERS_PER_DAY = 8
+
+
 def publish_window_metrics(lake: Lakehouse, items_table: str, topic_table: str):
     """A foreachBatch function: store the batch's window items, then publish the
     current counts of every window the batch touched to the metrics topic.
@@ -184,16 +211,25 @@ def publish_window_metrics(lake: Lakehouse, items_table: str, topic_table: str):
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        items = batch.withColumn("window_day", utc_date("window_start"))
-        # One writer per day: a batch touching many days (a catch-up run) writes one
-        # file per day rather than one per task and day.
-        items.repartition("window_day").write.mode("overwrite").partitionBy("window_day").parquet(
+        # The batch is read several times below; without this its stateful plan would
+        # run for each.
+        items = batch.withColumn("window_day", utc_date("window_start")).persist()
+        try:
+            _publish(items, batch_id)
+        finally:
+            items.unpersist()
+
+    def _publish(items: DataFrame, batch_id: int) -> None:
+        # A few writers per day: a catch-up run over many days writes few files for
+        # each, and a live batch, mostly of one day, is not written by a single task.
+        writer = F.pmod(F.xxhash64("item"), F.lit(WRITERS_PER_DAY))
+        items.repartition("window_day", writer).write.mode("overwrite").partitionBy("window_day").parquet(
             f"{lake.path(items_table)}/batch_id={batch_id}"
         )
         days = [r["window_day"] for r in items.select("window_day").distinct().collect()]
         if not days:
             return
-        touched = batch.select("template_id", "window_start").distinct()
+        touched = items.select("template_id", "window_start").distinct()
         stored = (
             lake.read_batches(items_table)
             .filter(F.col("window_day").isin(days) & (F.col("batch_id") <= batch_id))
@@ -247,12 +283,20 @@ def reconcile_stream(submission_records: DataFrame, response_records: DataFrame,
     )
 
 
+def settle_orphans(sessions: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Sessions whose orphans are checked against all submission ids seen so far: an
+    orphan of a known submission is a later ``revision`` of its answers."""
+    known = submissions.select("submission_id").distinct().withColumn("_known", F.lit(True))
+    status = F.when((F.col("status") == "orphan") & F.col("_known"), F.lit("revision")).otherwise(F.col("status"))
+    return (sessions.join(known, "submission_id", "left").withColumn("status", status).select(*sessions.columns))
+
+
 def respondent_session_stream(response_records: DataFrame, gap: str = "30 minutes",
                               delay: str = "1 hour") -> DataFrame:
-    """Respondent activity sessions on the live responses stream.  Distinct
-    submissions per session are approximate (a fixed-size sketch), so the state of
-    a long session stays small."""
-    events = contract.valid_responses(response_records).withWatermark("event_ts", delay)
+    """Respondent activity sessions on the live responses stream.  A redelivered event
+    counts once.  Distinct submissions per session are approximate (a fixed-size
+    sketch), so the state of a long session stays small."""
+    events = contract.valid_responses(response_records).withWatermark("event_ts", delay).dropDuplicates(EVENT_KEY)
     return events.groupBy("respondent_id", F.session_window("event_ts", gap).alias("session")).agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("submission_id").alias("submissions"),
