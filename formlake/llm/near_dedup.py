@@ -5,6 +5,11 @@ MinHash signatures; in each order, neighbours with a long common prefix are cand
 How deep two neighbours agree adapts to the region: where many documents share a
 prefix, sorting by the values after it brings the most similar ones together.
 Candidates are confirmed on the full sets, and confirmed links form components.
+
+Where rows of one prefix still lie in several components, the neighbours may have missed
+a link.  Such rows are first compared with the most central one of their region, which
+joins the copies of one original, and what is still apart is compared in full, in blocks
+of bounded size.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ REACH = 3
 #: Estimated similarity below the threshold at which a candidate is still confirmed:
 #: more than four standard deviations of the estimate.
 MARGIN = 0.15
+#: Rows of a region that are compared with each other, or with another such block, at once.
+BLOCK = 256
 
 _SKETCH = "struct<n:long,set:binary,regions:array<long>,depths:array<long>,signature:binary>"
 _RANDOM = np.random.default_rng(11)
@@ -161,6 +168,74 @@ def _confirm(links: DataFrame, texts: DataFrame, shingle: int, threshold: float)
     return links.select("a", "b").join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
+def _apart(classes: DataFrame, components: DataFrame) -> DataFrame:
+    """(region, node, component, crowd) for the rows of all regions that hold more than two
+    rows, ``crowd`` in number, and more than one component."""
+    rows = (classes.select("node", F.explode("regions").alias("region")).join(components, "node", "left")
+            .select("region", "node", F.coalesce("component", "node").alias("component")))
+    crowds = (rows.groupBy("region").agg(F.count("*").alias("crowd"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("crowd > 2 and low != high").select("region", "crowd"))
+    return rows.join(crowds, "region")
+
+
+def _to_centres(apart: DataFrame) -> DataFrame:
+    """Candidate links (a, b) from rows to the most central one of their region.
+
+    The original of many copies has the most common signature values, so it lies in more
+    of the crowded regions than any copy does.
+    """
+    central = apart.groupBy("node").agg(F.sum("crowd").alias("score"))
+    centres = (apart.join(central, "node").groupBy("region")
+               .agg(F.max(F.struct("score", "node", "component")).alias("centre")))
+    return (apart.join(centres, "region").where("component != centre.component")
+            .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
+
+
+def _in_full(apart: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """All links (a, b) between components, from every two rows of each region.
+
+    A region's rows are dealt into blocks, and every two blocks meet in one group.  Groups
+    compare signatures first, and only rows with a possible partner bring their texts.
+    """
+    percent = round(100 * threshold)
+
+    def possible(table: pa.Table) -> pa.Table:
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(table), -1)
+        component = table["component"].to_numpy()
+        near = np.zeros(len(table), bool)
+        for k in range(0, len(table), 64):
+            share = (signatures[k:k + 64, None] == signatures).mean(axis=2)
+            near[k:k + 64] = ((share >= threshold - MARGIN) & (component[k:k + 64, None] != component)).any(axis=1)
+        return table.select(["meeting", "node", "component"]).filter(pa.array(near))
+
+    def similar(table: pa.Table) -> pa.Table:
+        sets, component = list(_sets(table["text"], shingle)), table["component"].to_numpy()
+        n = np.array([len(x) for x in sets])
+        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        order = np.argsort(column, kind="stable")
+        order = order[count[column[order]] > 1]  # a shingle of one text is shared by none
+        row, column = np.repeat(np.arange(len(n)), n)[order], (np.cumsum(count > 1) - 1)[column[order]]
+        shared = np.zeros((len(n), len(n)))
+        for k in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
+            a, b = np.searchsorted(column, [k, k + 8192])
+            held = np.zeros((len(n), 8192), np.float32)
+            held[row[a:b], column[a:b] - k] = 1
+            shared += held @ held.T
+        linked = (100 * shared >= percent * (n[:, None] + n - shared)) & (component[:, None] < component)
+        pairs = np.unique(component[np.stack(np.nonzero(linked))], axis=1)
+        return pa.table([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    blocks = F.ceil(F.col("crowd") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda k: (blocks == 1) | (k != own))
+    dealt = (apart.select("region", "node", "component", own.alias("own"), F.explode(others).alias("other"))
+             .select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "node", "component"))
+    near = (dealt.join(classes.select("node", "signature"), "node").select("meeting", "node", "component", "signature")
+            .groupBy("meeting").applyInArrow(possible, "meeting long, node long, component long").checkpoint())
+    return (near.join(texts.join(near.select("node").distinct(), "node", "left_semi"), "node").select("meeting", "component", "text")
+            .groupBy("meeting").applyInArrow(similar, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", shingle: int = 5,
                     threshold: float = 0.8) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id and kept.
@@ -203,6 +278,22 @@ def _grouped(docs: DataFrame, id_column: str, text: str, shingle: int, threshold
              .where("coalesce(of_a, a) != coalesce(of_b, b)"))
     more = _confirm(apart, texts, shingle, threshold)
     whole = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+
+    everything = docs.select(_node(id_column, text).alias("node"), F.col(text).alias("text"))
+
+    def central(apart: DataFrame) -> DataFrame:
+        likely = (_to_centres(apart).join(signatures[0], "a").join(signatures[1], "b")
+                  .where(_agreement(F.col("s_a"), F.col("s_b")) >= threshold - MARGIN).select("a", "b").checkpoint())
+        ends = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return _confirm(likely, everything.join(ends, "node", "left_semi"), shingle, threshold)
+
+    for missed in (central, lambda apart: _in_full(apart, classes, everything, shingle, threshold)):
+        apart = _apart(classes, whole).checkpoint()
+        if apart.isEmpty():
+            break
+        links = missed(apart).checkpoint()
+        if not links.isEmpty():
+            whole = connected_components(whole.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
     return (sketches.select("id", "n", "set").join(nodes, ["n", "set"], "left")
             .join(whole, "node", "left").select("id", "n", F.coalesce("component", "node", "id").alias("component")))
 

@@ -56,6 +56,35 @@ def test_matches_all_pairs(spark):
         assert got == want, [x for x in zip(got, want) if x[0] != x[1]][:5]
 
 
+def edited(rng, words, count, mark):
+    """The words with ``count`` of them replaced, far enough apart to change two pairs each."""
+    words = list(words)
+    for k in rng.sample(range(1, len(words) // 2), count):
+        words[2 * k] = f"{mark}-{k}"
+    return " ".join(words)
+
+
+def test_copies_edited_on_their_own_join_their_original(spark):
+    # Made-up texts: a copy is similar enough to the original (0.85), not to other copies.
+    rng = random.Random(5)
+    original = [f"w{k}" for k in range(400)]
+    rows = [(5000, " ".join(original)), *((k, edited(rng, original, 16, k)) for k in range(1000))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"), shingle=2).collect()
+    assert len(got) == 1001
+    assert sum(r.component_id == 0 for r in got) == 1001
+
+
+def test_crowds_without_an_original_are_compared_in_full(spark, monkeypatch):
+    monkeypatch.setattr("formlake.llm.near_dedup.BLOCK", 40)
+    # Made-up texts: all alike, none similar enough, but for a few pairs among them.
+    rng = random.Random(6)
+    base = [f"w{k}" for k in range(400)]
+    rows = [(k, edited(rng, base, 26, k)) for k in range(300)]
+    rows += [(1000 + k, edited(rng, rows[k][1].split(), 18, f"again{k}")) for k in range(0, 300, 10)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"), shingle=2).collect()
+    assert sorted(tuple(r) for r in got) == brute_force(rows, 2)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "a b c d e f", "x"), (1, "a b c d e f", "y"), (1, "a b c d e f", "y"), (7, None, "z"), (8, "", "z"), (None, "p q", ""), (None, "p q", ""), (None, "r s", ""), (None, "a b c d e f", "")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, note string")
