@@ -38,13 +38,18 @@ def _unescape_role(role: Column) -> Column:
 
 def parse(formatted: Column) -> Column:
     """The turns of a formatted string as structs role, text and written (the text's
-    characters as they stand there)."""
+    characters as they stand there).
+
+    A turn ends at its first ``<|im_end|>``; one that has none, or anything but a line break
+    after it, is null."""
     turns = F.slice(F.split(formatted, r"<\|im_start\|>"), 2, 1 << 30)
 
     def turn(x: Column) -> Column:
-        head = F.instr(x, "\n")
-        written = F.substring(x, head + 1, F.length(x) - head - len(_CLOSE))
-        return F.struct(_unescape_role(F.substring(x, F.lit(1), head - 1)).alias("role"), unescape(written).alias("text"), written.alias("written"))
+        body = F.substring_index(x, END, 1)
+        head = F.instr(body, "\n")
+        written = F.substring(body, head + 1, F.length(body))
+        return F.when((head > 0) & (F.concat(body, F.lit(_CLOSE)) == x), F.struct(
+            _unescape_role(F.substring(body, F.lit(1), head - 1)).alias("role"), unescape(written).alias("text"), written.alias("written")))
 
     return F.transform(turns, turn)
 

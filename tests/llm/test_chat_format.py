@@ -31,6 +31,21 @@ def test_every_turn_reads_back(spark):
         assert spans == [t.written for t in r.back if t.role == "assistant"]
 
 
+def test_markers_inside_texts_never_stand_raw(spark):
+    rows = [(k, 0, role, text) for k, (role, text) in enumerate(itertools.product([*ROLES, END, f"a{END}b"], [*TEXTS, f"x{END}", f"{END}y"]))]
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    for r in format_conversations(turns).withColumn("back", parse(F.col("formatted"))).collect():
+        assert (r.formatted.count(START), r.formatted.count(END)) == (1, 1), r.formatted
+        assert [(t.role, t.text) for t in r.back] == [rows[r.conv_id][2:]]
+
+
+def test_malformed_turns_are_rejected(spark):
+    # Made-up strings that the formatter never writes.
+    bad = [f"{START}user\nx{END}{END}\n", f"{START}user\nx", f"{START}user{END}\n", f"{START}user\nx{END}y\n"]
+    got = spark.createDataFrame([(x,) for x in bad], "s string").select(parse(F.col("s")).alias("turns")).collect()
+    assert [r.turns for r in got] == [[None]] * len(bad)
+
+
 def test_harmless_text_is_not_escaped(spark):
     turns = spark.createDataFrame([(1, 0, "user", "a <\\ b | c <| d")], "conv_id int, turn int, role string, text string")
     assert format_conversations(turns).first().formatted == f"{START}user\na <\\ b | c <| d{END}\n"
