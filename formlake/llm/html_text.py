@@ -37,11 +37,19 @@ _CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 
 #: Elements that hold no article text.
 _ASIDE = frozenset("head nav header footer aside form button menu dialog".split())
-#: Words in class, id or role that say the same of any element.
+#: Classes, ids and roles that say the same of any element but those that hold the article.
 _ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer form header masthead menu nav navbar navigation newsletter notice popup
-promo promoted related search share sharing sidebar signup social sponsor sponsored subscribe widget""".split())
+promo promoted related search share sharing sidebar signup social sponsor sponsored subscribe widget
+ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comments-area comments-section cookie-banner
+cookie-bar cookie-consent cookie-notice disqus_thread disqus-thread footer-menu footer-widgets left-sidebar main-menu
+main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-navigation related-articles
+related-posts right-sidebar search-box search-form share-buttons share-links side-bar sidebar-left sidebar-right
+site-footer site-header site-navigation site-nav social-links social-media social-share top-bar top-nav widget-area""".split())
 _MAIN = frozenset(["article", "main"])
+_MAIN_NAMES = frozenset(["main", "main-content", "main_content"])
+#: Elements whose names describe the layout of what they hold, not its kind.
+_HOLDERS = _MAIN | {"html", "body"}
 
 
 def _hash(*parts: str) -> int:
@@ -85,8 +93,9 @@ class Page:
             names = _named(attributes)
             label = ".".join([name, *sorted(names)])
             # The header of an article holds its title.
-            aside = aside or name in _ASIDE and not (main and name == "header") or bool(names & _ASIDE_NAMES)
-            self._open.append((name, f"{path}/{label}", aside, main or name in _MAIN or "main" in names))
+            if name not in _HOLDERS and not (main and name == "header"):
+                aside = aside or name in _ASIDE or bool(names & _ASIDE_NAMES)
+            self._open.append((name, f"{path}/{label}", aside, main or name in _MAIN or bool(names & _MAIN_NAMES)))
             self.containers.append(self._open[-1][1])
 
     def _end_block(self) -> None:
@@ -106,7 +115,7 @@ class Page:
 
 
 def _named(attributes: str) -> set[str]:
-    return {w for m in _NAMED.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower()) if w} if "=" in attributes else set()
+    return {w for m in _NAMED.findall(attributes) for w in "".join(m).lower().split()} if "=" in attributes else set()
 
 
 _TOKENS = "array<struct<token:long,container:boolean,occurrence:long>>"

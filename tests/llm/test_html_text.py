@@ -35,6 +35,17 @@ def test_article_text(spark):
         assert r.main_text == r.expected
 
 
+def test_layout_names_do_not_hide_the_article(spark):
+    article = "<article class='post comments-open'><header class='entry-header'><h1>Title</h1></header><p>Text.</p><div class='comments'>No.</div></article>"
+    sources = [
+        f"<html class='no-cookie'><body class='has-sidebar'>{article}</body></html>", f"<body class='sidebar no-sidebar'>{article}",
+        f"<body><main class='search'><div class='content-form'>{article}</div></main>", f"<body id='widget'>{article.replace('entry-header', 'header')}",
+        "<body class='no-sidebar'><div class='ad-free'><h1>Title</h1><p>Text.</p></div><div id='cookie-notice'>No.</div><div class='site-footer'>No.</div>",
+    ]
+    pages = spark.createDataFrame([(k, f"http://{k}.example/", x) for k, x in enumerate(sources)], "page_id int, url string, html string")
+    assert {r.page_id: r.main_text for r in extract_main_text(pages).collect()} == dict.fromkeys(range(len(sources)), "Title Text.")
+
+
 def test_odd_pages(spark):
     same = "<html><body><p>One &lt;text&gt;&nbsp;for all<br>pages</p></body></html>"
     rows = [(1, None, None), (2, "no url", ""), (3, "http://a.example/", "plain < text & 1 <2"), (4, "http://a.example/", "<p title='a>b'>A<b>B</b>C</p><script>x"),
