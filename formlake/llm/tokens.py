@@ -8,6 +8,7 @@ the ids of all others with NumPy.
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import tiktoken
@@ -46,11 +47,21 @@ def byte_level_ranks(vocabulary: str) -> dict[bytes, int]:
     return ranks
 
 
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """Strings that are one token wherever they stand, and their ids."""
+    tokens = json.loads(vocabulary).get("added_tokens", [])
+    if any(t.get(c) for t in tokens for c in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    return {t["content"]: t["id"] for t in tokens}
+
+
 class Encoder:
-    """Encodes batches of texts; special tokens inside texts are ordinary text."""
+    """Encodes batches of texts; the file's added tokens keep their ids inside texts."""
 
     def __init__(self, vocabulary: str):
-        self._encoding = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=byte_level_ranks(vocabulary), special_tokens={})
+        added = added_tokens(vocabulary)
+        self._encoding = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=byte_level_ranks(vocabulary), special_tokens=added)
+        self._added = re.compile(b"|".join(re.escape(x.encode()) for x in added)) if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -64,6 +75,9 @@ class Encoder:
         if len(data):
             inside[:-2] = (data[:-1] == 0x20) & _WORD_START[data[1:]]
             inside[offsets[1:][offsets[1:] > 0] - 1] = False  # what follows is another text
+        # White space before an added token ends a stretch of text, so it stays in one piece.
+        for token in self._added.finditer(data.tobytes()) if self._added else ():
+            inside[max(token.start() - 1, 0):token.end()] = False
         inside[offsets] = True
         starts = np.flatnonzero(inside[:-1])
         ends = np.r_[starts[1:], len(data)][:len(starts)]
@@ -73,6 +87,11 @@ class Encoder:
         ids = self._ids[bt.ranges(self._at[at][place], size)]
         return ids, np.r_[0, np.cumsum(size)][np.searchsorted(starts, offsets)]
 
+    def _encode(self, word: bytes) -> list[int]:
+        if self._added and self._added.search(word):
+            return self._encoding.encode(word.decode(), allowed_special="all")
+        return self._encoding.encode_ordinary(word.decode())
+
     def _look_up(self, words: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if len(self._known) > _REMEMBERED:
             self._forget()
@@ -80,8 +99,8 @@ class Encoder:
         new = np.flatnonzero(self._known[at] != words) if len(self._known) else np.arange(len(words))
         if not len(new):
             return at
-        encode, raw = self._encoding.encode_ordinary, data.tobytes()
-        found = [encode(raw[a:b].decode()) for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+        encode, raw = self._encode, data.tobytes()
+        found = [encode(raw[a:b]) for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
         size = np.fromiter(map(len, found), np.int64, len(found))
         self._at = np.r_[self._at, len(self._ids) + np.cumsum(size) - size]
         self._size = np.r_[self._size, size]

@@ -22,13 +22,12 @@ def vocabulary_path():
 def made_up_texts():
     rng = random.Random(4)
     parts = [" ", "  ", "\n", " ", " ", "　", "\u0085", "\t", "'s", "'", "é", "語", "abc", "The", "12", "!?", "𝄞", "<|endoftext|>", "\r\n", "x"]
-    return [None, "", " ", " a", "a "] + ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(800)] + ["word and é " * 900]
+    return [None, "", " ", " a", "a "] + ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(800)] + ["word and é " * 900, "a <|endoftext|> b", "a   <|endoftext|>  b<|endoftext|>"]
 
 
 def test_ids_equal_the_tokenizer_library(spark, vocabulary_path):
     texts = made_up_texts()
     reference = Tokenizer.from_file(vocabulary_path)
-    reference.encode_special_tokens = True
     vocabulary = open(vocabulary_path, encoding="utf-8").read()
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
     rows = docs.select("doc_id", F.inline(token_pieces(F.col("text"), vocabulary, capacity=64))).collect()
