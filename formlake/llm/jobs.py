@@ -18,6 +18,7 @@ from formlake.llm.license_scan import find_licenses
 from formlake.llm.near_dedup import near_duplicates
 from formlake.llm.packing import pack_pieces, token_pieces
 from formlake.llm.quality import judge_quality
+from formlake.llm.quality_model import fit_quality, quality_score
 from formlake.llm.secret_scan import PATTERNS, labelled_samples, scan_secrets, train_models
 from formlake.llm.substring_dedup import remove_repeated_passages
 from formlake.llm.suffix_dedup import remove_repeated_bytes
@@ -117,3 +118,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near duplicates by two-word shingles."""
     return near_duplicates(table(spark, data_dir, "documents"), shingle=2)
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of a good label.  One label in three is held out, chosen
+    by a checksum of the id, so that the scores can be judged on documents not learned from."""
+    docs, held_out = table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    network = fit_quality(docs, table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), network).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
