@@ -12,7 +12,7 @@ from formlake.functions.json import (
     with_end_mark,
     with_json,
 )
-from formlake.functions.text import decode_utf8, has_text, is_valid_utf8
+from formlake.functions.text import decode_utf8, has_text, is_valid_utf8, trimmed
 from formlake.functions.time import iso_local_text, parse_event_time, utc_date, utc_month
 
 __all__ = [
@@ -30,6 +30,7 @@ __all__ = [
     "with_end_mark",
     "with_json",
     "stable_id",
+    "trimmed",
     "utc_date",
     "utc_month",
 ]

@@ -21,3 +21,9 @@ def has_text(col: Column | str) -> Column:
     """True when the string holds a character that is not Unicode white space."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c.rlike(r"(?U)\S"), F.lit(False))
+
+
+def trimmed(col: Column | str) -> Column:
+    """The string without Unicode white space at its ends."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

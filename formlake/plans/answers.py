@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formlake.operators import history, marts
+from formlake.operators import history, marts, timeline
 from formlake.plans import inputs
 from formlake.session import lake_dir
 from formlake.sources.lakehouse import Lakehouse
@@ -53,6 +53,13 @@ def submission_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def scoring_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score that a submission has had, appended to a lasting log as scores change."""
+    scored = timeline.scoring_history(inputs.valid_responses(spark, data_dir), inputs.valid_submissions(spark, data_dir),
+                                      inputs.questions(spark, data_dir))
+    return _lake(spark).record_changes(scored, "gold.scoring_history", ["submission_id", "scored_at"])
+
+
 def question_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per template question, the share of the template's submissions that answered it."""
     staged = inputs.Staged(spark, data_dir, "completion-rate-inputs")

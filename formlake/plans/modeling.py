@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlake.operators import features, marts, model, quality
+from formlake.operators import features, marts, model, quality, timeline
 from formlake.plans import inputs
 from formlake.session import lake_dir
 from formlake.sources import read_table
@@ -52,6 +52,16 @@ def outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.materialize(labels, "gold.outcome_labels", mode="overwrite")
 
 
+def labelled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organisation and month start, what was known by then and what followed in 90
+    days, written as the table that models learn from."""
+    staged = inputs.Staged(spark, data_dir, "labelled-feature-inputs")
+    valid_subs = staged.valid_submissions()
+    known = timeline.monthly_features(staged.valid_responses(), valid_subs, inputs.questions(spark, data_dir))
+    table = timeline.labelled_features(known, valid_subs, _scores(staged), LABEL_HORIZON_DAYS)
+    return Lakehouse(spark, lake_dir(spark, "labels")).materialize(table, "gold.labelled_features", mode="overwrite")
+
+
 def answer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population stability index per question, 2025 against 2026."""
     return features.answer_drift(inputs.current_answers(spark, data_dir), inputs.questions(spark, data_dir))

@@ -97,6 +97,28 @@ class Lakehouse:
     def append(self, df: DataFrame, table: str) -> None:
         self.materialize(df, table, mode="append")
 
+    def record_changes(self, df: DataFrame, table: str, key: list[str]) -> DataFrame:
+        """Append to a log table what is new in ``df``, and return the log's present state.
+
+        A row is appended if its key is new or its other columns differ from what the log
+        last said; a key that ``df`` no longer has is appended as withdrawn.  So a repeated
+        run adds nothing, and what earlier runs said stays in the log.  ``key`` is never null."""
+        values = [c for c in df.columns if c not in key]
+        now = df.select(*key, F.struct(*values).alias("_now"))
+        run, changes = 0, now.select(*key, "_now.*", F.lit(False).alias("withdrawn"))
+        if self.exists(table):
+            run = self.read(table).agg(F.coalesce(F.max("run"), F.lit(-1)) + 1).first()[0]
+            held = self._last_said(table, key, values).select(*key, F.struct(*values).alias("_held"))
+            both = now.join(held, key, "full").where(~F.col("_now").eqNullSafe(F.col("_held")))
+            changes = both.select(*key, F.coalesce("_now", "_held").alias("_row"), F.col("_now").isNull().alias("withdrawn")).select(
+                *key, "_row.*", "withdrawn")
+        self.append(changes.withColumn("run", F.lit(run).cast("long")), table)
+        return self._last_said(table, key, values).select(*df.columns)
+
+    def _last_said(self, table: str, key: list[str], values: list[str]) -> DataFrame:
+        last = self.read(table).groupBy(*key).agg(F.max_by(F.struct(*values, "withdrawn"), "run").alias("_last"))
+        return last.where("NOT _last.withdrawn").select(*key, *(F.col("_last")[c].alias(c) for c in values))
+
     def create_core_tables(self) -> None:
         """Create the four typed operational tables if absent."""
         for name, schema in CORE_TABLES.items():
