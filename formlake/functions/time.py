@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
-# An ISO-8601 local date-time: date, 'T', time, optional fraction of up to six digits.
-ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# An ISO-8601 local date-time: date, 'T', time, optional fraction; digits beyond microseconds are cut.
+ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
 
 def _c(col: Column | str) -> Column:
@@ -33,7 +33,7 @@ def parse_event_time(text: Column | str) -> Column:
     """Read an ISO-8601 date-time without zone as a UTC timestamp; null when it does
     not have that form or names no real instant."""
     t = _c(text)
-    return F.when(t.rlike(ISO_LOCAL_PATTERN), F.try_to_timestamp(F.concat(t, F.lit("Z")))).otherwise(
+    return F.when(t.rlike(ISO_LOCAL_PATTERN), F.try_to_timestamp(F.concat(F.substring(t, 1, 26), F.lit("Z")))).otherwise(
         F.lit(None).cast("timestamp")
     )
 

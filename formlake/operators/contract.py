@@ -39,7 +39,7 @@ def _kind_sql(col: str) -> str:
             f"WHEN startswith({schema}, 'DECIMAL') THEN 'DECIMAL' ELSE {schema} END")
 
 
-ISO_LOCAL_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$'"
+ISO_LOCAL_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$'"
 
 
 def check_events(records: DataFrame, kind: str) -> DataFrame:
@@ -84,7 +84,7 @@ def check_events(records: DataFrame, kind: str) -> DataFrame:
         *[f"CASE WHEN _k_{n} = 'STRING' THEN try_variant_get(_m_{n}, '$', 'string') END AS _s_{n}" for n in strings],
     ).selectExpr(
         "*",
-        f"CASE WHEN _s_event_time RLIKE {ISO_LOCAL_SQL} THEN try_to_timestamp(concat(_s_event_time, 'Z')) END"
+        f"CASE WHEN _s_event_time RLIKE {ISO_LOCAL_SQL} THEN try_to_timestamp(concat(substring(_s_event_time, 1, 26), 'Z')) END"
         " AS _event_ts",
     )
 
@@ -152,6 +152,12 @@ def deadletter(checked: DataFrame) -> DataFrame:
     return checked.filter(F.size("reasons") > 0).select(*DEADLETTER_COLUMNS)
 
 
+def deadletter_events(rows: DataFrame) -> DataFrame:
+    """Dead letters as (key, value) records for the dead-letter topic."""
+    return rows.select(F.encode("message_key", "UTF-8").alias("key"),
+                       F.encode(F.to_json(F.struct(*DEADLETTER_COLUMNS), {"ignoreNullFields": "false"}), "UTF-8").alias("value"))
+
+
 def valid_submissions(records: DataFrame) -> DataFrame:
     """Typed submission events that pass the contract, one row per record."""
     checked = check_events(records, "submissions")

@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake.operators import dimensions, privacy
 from formlake.plans import inputs
-from formlake.session import lake_dir
+from formlake.session import LAKE_ROOT_KEY, lake_dir
 from formlake.sources.lakehouse import Lakehouse
 
-# The secret of sample runs.  Deployments pass their own or set TOKEN_SECRET_KEY.
+# The session setting with the secret that respondent tokens depend on.
 TOKEN_SECRET_KEY = "spark.formlake.token.secret"
-SAMPLE_SECRET = "formlake-sample-secret"
+
+
+def token_secret(spark: SparkSession, secret: str | None = None) -> str:
+    """The given secret or the session's.  Without either the session gets a random one,
+    which nobody can guess but which ends with it; a lasting lakehouse, whose tokens must
+    stay the same from run to run, needs a secret of its own."""
+    secret = secret or spark.conf.get(TOKEN_SECRET_KEY, None)
+    if not secret:
+        if spark.conf.get(LAKE_ROOT_KEY, None):
+            raise ValueError(f"{TOKEN_SECRET_KEY} is not set: tokens in a lasting lakehouse need a secret that outlasts the session")
+        secret = secrets.token_hex(32)
+        spark.conf.set(TOKEN_SECRET_KEY, secret)
+    return secret
 
 
 def dim_assessment_template(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +72,7 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def pii_tokenization(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Submission events with respondent tokens and no contact data; the vault is
     written apart from the analytic copy."""
-    secret = secret or spark.conf.get(TOKEN_SECRET_KEY, SAMPLE_SECRET)
+    secret = token_secret(spark, secret)
     subs = inputs.valid_submissions(spark, data_dir)
     lake = Lakehouse(spark, lake_dir(spark, "privacy"))
     lake.materialize(privacy.pii_vault(subs, secret), "vault.respondent_pii", mode="overwrite")
@@ -68,7 +82,7 @@ def pii_tokenization(spark: SparkSession, data_dir: str, secret: str | None = No
 
 def pii_vault(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """The vault mapping respondent tokens back to ids and contact data."""
-    secret = secret or spark.conf.get(TOKEN_SECRET_KEY, SAMPLE_SECRET)
+    secret = token_secret(spark, secret)
     lake = Lakehouse(spark, lake_dir(spark, "vault"))
     vault = privacy.pii_vault(inputs.valid_submissions(spark, data_dir), secret)
     return lake.materialize(vault, "vault.respondent_pii", mode="overwrite")

@@ -21,6 +21,7 @@ from formlake.schemas import RESPONSES_TOPIC, SUBMISSIONS_TOPIC
 from formlake.session import lake_dir
 from formlake.sources import read_table
 from formlake.sources.lakehouse import BRONZE_RESPONSES, BRONZE_SUBMISSIONS, SILVER_RESPONSES, SILVER_SUBMISSIONS, Lakehouse
+from formlake.sources.tables import kafka_servers, send_to_kafka
 
 SUBMISSION_DECISIONS = "intake.submission_decisions"
 TEMPLATE_DECISIONS = "intake.template_decisions"
@@ -55,9 +56,8 @@ def publish_events(events: DataFrame, lake: Lakehouse, table: str, *, bootstrap_
     """Publish the (key, value) events that the topic table does not hold yet: to Kafka
     when servers are given, then to the table, which records what was published."""
     new = missing_from(events, lake, table, "key")
-    if bootstrap_servers:
-        (new.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-         .option("topic", topic).save())
+    if servers := bootstrap_servers or kafka_servers(lake.spark):
+        send_to_kafka(new, servers, topic)
     lake.append(new, table)
 
 

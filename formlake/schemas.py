@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 # Topic names and the event type each topic carries.
 SUBMISSIONS_TOPIC = "assessment.submissions"
 RESPONSES_TOPIC = "assessment.responses"
+DEADLETTER_TOPIC = "assessment.deadletter"
 SUBMITTED_EVENT = "assessment_submitted"
 RESPONSE_EVENT = "response_recorded"
 

@@ -21,6 +21,8 @@ BRONZE_RESPONSES = "bronze.assessment_responses_raw"
 SILVER_SUBMISSIONS = "silver.fact_assessment_submission"
 SILVER_RESPONSES = "silver.fact_assessment_response"
 GOLD_SUMMARY = "gold.question_response_summary"
+DEAD_LETTERS = "bronze.assessment_deadletter"
+DEAD_LETTER_TOPIC_TABLE = "topics.assessment_deadletter"
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -51,14 +53,17 @@ class Lakehouse:
         for layer in layers or LAYERS:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
 
-    def register(self, table: str) -> None:
-        """Point the catalog name ``table`` at this lakehouse's copy of it."""
+    def register(self, table: str, *, move: bool = True) -> None:
+        """Point the catalog name ``table`` at this lakehouse's copy of it; without ``move``
+        a name that exists stays where it points."""
         if not self.register_tables:
             return
         layer, _, _ = table.rpartition(".")
         if layer:
             self.ensure_namespaces(layer)
         path = self.path(table)
+        if not move and self.spark.catalog.tableExists(table):
+            return
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(table)
@@ -86,12 +91,13 @@ class Lakehouse:
     def materialize(self, df: DataFrame, table: str, mode: str = "ignore",
                     partition_by: list[str] | None = None) -> DataFrame:
         """Write a query result as a table.  ``ignore`` creates it only when absent
-        and keeps an existing table; ``overwrite`` refreshes it; ``append`` adds."""
+        and keeps an existing table, in the folder and in the catalog; ``overwrite``
+        refreshes it; ``append`` adds.  Returns this lakehouse's table."""
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
-        self.register(table)
+        self.register(table, move=mode != "ignore")
         return self.read(table)
 
     def append(self, df: DataFrame, table: str) -> None:
@@ -128,9 +134,12 @@ class Lakehouse:
             self.register(table)
 
     def drop_core_tables(self) -> None:
-        """Remove the four operational tables from the catalog.  They are external
-        tables, so their files stay where they are."""
-        for name in CORE_TABLES:
+        """Drop the four operational tables with their rows: created again, they are empty.
+        They are external tables, whose rows outlast the catalog entry, so each is
+        overwritten by an empty one first."""
+        for name, schema in CORE_TABLES.items():
+            if self.exists(f"core.{name}"):
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(f"core.{name}"))
             self.spark.sql(f"DROP TABLE IF EXISTS core.{name}")
 
     # -- versioned writes for foreachBatch ---------------------------------------

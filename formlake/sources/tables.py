@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formlake.schemas import REQUEST, TOPIC_RECORD
 
+#: Session setting with the brokers of the topics; without it topics are read from files.
+KAFKA_SERVERS_KEY = "spark.formlake.kafka.servers"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -62,6 +65,16 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str) ->
     )
 
 
+def kafka_servers(spark: SparkSession) -> str | None:
+    """The brokers that the session names, if any."""
+    return spark.conf.get(KAFKA_SERVERS_KEY, None)
+
+
+def send_to_kafka(events: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish (key, value) events to a Kafka topic."""
+    events.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
+
+
 def read_requests(spark: SparkSession, path: str, *, streaming: bool = False,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Request documents as ``(request_id, received_at, body)`` rows.  ``path`` is

@@ -15,7 +15,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 
 UTC = dt.timezone.utc
-ISO_LOCAL = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
+ISO_LOCAL = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$")
 INT32 = (-(2 ** 31), 2 ** 31 - 1)
 QUESTION_TYPES = {"text", "number", "single_select", "multi_select", "boolean", "rating"}
 
