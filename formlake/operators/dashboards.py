@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formlake.functions import trimmed, utc_month
+from formlake.functions import trimmed, utc_date, utc_month
 from formlake.operators.history import ANSWER_KEY, distinct_events
 from formlake.operators.marts import GROUP_KEY, submissions_once
 from formlake.operators.percentiles import exact_percentiles
@@ -106,3 +106,43 @@ def channel_mix(valid_submissions: DataFrame) -> DataFrame:
     return each.groupBy("template_id", "month", "channel").agg(
         F.sum("n").alias("submissions"), F.coalesce(F.sum(F.when(F.col("raw") != F.col("channel"), F.col("n"))), F.lit(0)).alias("dirty"),
         F.array_sort(F.collect_list("raw")).alias("raw_values"))
+
+
+def sliding_template_metrics(valid_submissions: DataFrame, valid_responses: DataFrame, size_hours: int = 24, slide_hours: int = 1) -> DataFrame:
+    """Submissions and distinct answer events per template in windows of ``size_hours``
+    that start every ``slide_hours`` (UTC).
+
+    Events are counted once, per pane of ``slide_hours``; a window adds up its panes.  So
+    overlapping windows cost a few small rows, not another pass over the events."""
+    if slide_hours < 1 or size_hours % slide_hours:
+        raise ValueError("the size must be a multiple of the slide")
+    slide = slide_hours * 3_600_000_000
+    subs = submissions_once(valid_submissions).select("template_id", "event_ts", F.lit(1).alias("submission"))
+    answers = valid_responses.select("template_id", *ANSWER_KEY, "event_ts").distinct().select("template_id", "event_ts", F.lit(0).alias("submission"))
+    micros = F.unix_micros("event_ts")
+    panes = subs.union(answers).groupBy("template_id", (micros - F.pmod(micros, F.lit(slide))).alias("pane")).agg(
+        F.sum("submission").alias("submissions"), F.count_if(F.col("submission") == 0).alias("answers"))
+    starts = F.sequence(F.col("pane") - (size_hours // slide_hours - 1) * slide, F.col("pane"), F.lit(slide))
+    return panes.select("template_id", F.explode(starts).alias("start"), "submissions", "answers").groupBy("template_id", "start").agg(
+        F.sum("submissions").alias("submissions"), F.sum("answers").alias("answers")).select(
+        "template_id", F.timestamp_micros("start").alias("window_start"),
+        F.timestamp_micros(F.col("start") + size_hours * 3_600_000_000).alias("window_end"), "submissions", "answers")
+
+
+#: Sketches of 2**12 registers miss the count of distinct respondents by 1.6% on average.
+SKETCH_BITS = 12
+
+
+def daily_respondents(valid_responses: DataFrame) -> DataFrame:
+    """One mergeable sketch of the respondents per template, question and UTC day."""
+    return valid_responses.groupBy(*GROUP_KEY, utc_date("event_ts").alias("day")).agg(
+        F.hll_sketch_agg("respondent_id", SKETCH_BITS).alias("respondents"))
+
+
+def respondent_reach(daily: DataFrame) -> DataFrame:
+    """Distinct respondents of each question per month and over all months (``month`` null),
+    merged from the daily sketches without the events."""
+    month, key = F.trunc("day", "MM"), [F.col(c) for c in GROUP_KEY]
+    days = daily.select(*GROUP_KEY, month.alias("month"), "respondents")
+    return days.groupingSets([[*key, F.col("month")], key], *key, F.col("month")).agg(
+        F.count("*").alias("active_days"), F.hll_sketch_estimate(F.hll_union_agg("respondents")).alias("respondents"))

@@ -8,6 +8,7 @@ from formlake.operators import dashboards, marts, quality
 from formlake.plans import inputs
 from formlake.session import lake_dir
 from formlake.sources.lakehouse import Lakehouse
+from formlake.streaming.stateful import metrics_events
 
 
 def _write(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
@@ -41,3 +42,20 @@ def answer_revision_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions per template, month and channel, with the channel values as sent."""
     return dashboards.channel_mix(inputs.valid_submissions(spark, data_dir))
+
+
+def sliding_template_metrics(spark: SparkSession, data_dir: str, size_hours: int = 24, slide_hours: int = 1) -> DataFrame:
+    """Each template's submissions and answers over the trailing day, every hour, written
+    as a table and as events of the metrics topic."""
+    rows = dashboards.sliding_template_metrics(inputs.valid_submissions(spark, data_dir), inputs.valid_responses(spark, data_dir),
+                                               size_hours, slide_hours)
+    written = _write(spark, rows, "gold.sliding_template_metrics")
+    _write(spark, metrics_events(written), "topics.assessment_metrics")
+    return written
+
+
+def respondent_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many organisations each question reached per month and overall, from stored
+    daily sketches."""
+    daily = dashboards.daily_respondents(inputs.valid_responses(spark, data_dir))
+    return dashboards.respondent_reach(_write(spark, daily, "gold.daily_respondents"))

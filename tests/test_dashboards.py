@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import statistics
 from collections import defaultdict
@@ -114,3 +115,32 @@ def test_channel_mix(spark, events, which):
     expected = {k: (len(v), sum(x != k[2] for x in v), sorted(set(v), key=str.encode)) for k, v in groups.items()}
     got = dashboards.channel_mix(spark, d).collect()
     assert len(got) == len(expected) and {tuple(r)[:3]: tuple(r)[3:] for r in got} == expected and any(v[1] for v in expected.values())
+
+
+@TABLES
+@pytest.mark.parametrize("size, slide", [(24, 1), (6, 3)])
+def test_sliding_metrics(spark, events, which, size, slide):
+    d, responses, subs, _ = events(which)
+    counted, step = defaultdict(lambda: [0, 0]), dt.timedelta(hours=slide)
+    items = [(s["template_id"], s["event_ts"], 0) for s in subs.values()]
+    items += [(t, ts, 1) for t, _, _, ts in {(r["template_id"], r["submission_id"], r["question_key"], r["event_ts"]) for r in responses}]
+    for template, ts, kind in items:
+        start = ts.replace(hour=ts.hour - ts.hour % slide, minute=0, second=0, microsecond=0)
+        for k in range(size // slide):
+            counted[template, start - k * step, start - k * step + dt.timedelta(hours=size)][kind] += 1
+    got = dashboards.sliding_template_metrics(spark, d, size, slide).collect()
+    assert len(got) == len(counted) and {tuple(r)[:3]: list(r)[3:] for r in got} == counted
+
+
+@TABLES
+def test_respondent_reach(spark, events, which):
+    d, responses, _, _ = events(which)
+    seen, days = defaultdict(set), defaultdict(set)
+    for r in responses:
+        for month in (None, B.month_start(r["event_ts"].date())):
+            seen[r["template_id"], r["question_key"], month].add(r["respondent_id"])
+            days[r["template_id"], r["question_key"], month].add(r["event_ts"].date())
+    got = {tuple(r)[:3]: (r.active_days, r.respondents) for r in dashboards.respondent_reach(spark, d).collect()}
+    assert got.keys() == seen.keys()
+    for k, (active, respondents) in got.items():
+        assert active == len(days[k]) and abs(respondents - len(seen[k])) <= max(1, 0.07 * len(seen[k]))
