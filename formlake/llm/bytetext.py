@@ -8,6 +8,7 @@ values; ``mixed`` spreads their bits.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,17 @@ FOLD = np.arange(256, dtype=np.uint8)
 FOLD[0x41:0x5B] += 32
 
 
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back() -> None:
+    """Return freed memory to the system.  A Python worker outlives its task, next to the
+    workers of other tasks, and what it has freed but holds is lost to them."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes back to back and the n + 1 offsets between them; null is empty."""
     array = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts

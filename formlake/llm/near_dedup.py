@@ -81,6 +81,7 @@ def _sketcher(shingle: int):
         depths = (after << np.array([48, 32, 16, 0], np.uint64)).sum(axis=2, dtype=np.uint64)
         places = pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * ORDERS)
         low = (rows & np.uint64(0xFF)).astype(np.uint8).reshape(-1)
+        bt.give_back()
         return pa.StructArray.from_arrays([
             pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
             pa.ListArray.from_arrays(places, pa.array(regions.view(np.int64).reshape(-1))),
@@ -162,6 +163,7 @@ def _confirm(links: DataFrame, texts: DataFrame, shingle: int, threshold: float)
         for a, b in zip(_sets(x, shingle), _sets(y, shingle), strict=True):
             shared = len(a) + len(b) - len(np.union1d(a, b))
             out.append(100 * shared >= percent * (len(a) + len(b) - shared))
+        bt.give_back()
         return pa.array(out, pa.bool_())
 
     left, right = (texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")

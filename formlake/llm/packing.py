@@ -33,6 +33,7 @@ def token_pieces(text: Column, vocabulary: str, capacity: int = 2048, end_id: in
     ``vocabulary`` is the content of a byte-level BPE file in tokenizer JSON.  Only longer
     texts are cut, and their first piece takes the remainder.  ``ids`` holds little-endian
     unsigned 32-bit integers.  Null counts as an empty text, which is one piece.
+    Texts of any length are encoded whole, long white space included.
     """
     @F.arrow_udf(_PIECES)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -40,8 +41,12 @@ def token_pieces(text: Column, vocabulary: str, capacity: int = 2048, end_id: in
         for texts in batches:
             data, offsets = bt.text_bytes(texts)
             parts = [_cut(*encoder.encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]), capacity, end_id)
-                     for a, b in bt.blocks(offsets, 4 << 20)]
+                     for a, b in bt.blocks(offsets)]
             yield pa.concat_arrays(parts) if parts else _cut(np.zeros(0, np.uint32), np.zeros(1, np.int64), capacity, end_id)
+            del parts
+            bt.give_back()
+        del encoder
+        bt.give_back()
 
     return cut(text)
 

@@ -18,7 +18,9 @@ from formlake.llm import bytetext as bt
 #: The split pattern that byte-level BPE vocabularies of this kind are made for.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a worker remembers; beyond it, it starts anew.
-_REMEMBERED = 1_500_000
+_REMEMBERED = 400_000
+#: White space this long would overflow the stack of the split pattern's search.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 #: Bytes that follow a space at the start of a word for certain: no white space, and none
 #: of the lead bytes that non-ASCII white space can have.
@@ -88,6 +90,18 @@ class Encoder:
         return ids, np.r_[0, np.cumsum(size)][np.searchsorted(starts, offsets)]
 
     def _encode(self, word: bytes) -> list[int]:
+        if len(word) < 10_000:
+            return self._encode_split(word)
+        # The pattern takes white space whole, but for the last character before other text.
+        ids, text, at = [], word.decode(), 0
+        for run in _LONG_SPACE.finditer(text):
+            rest = text[run.end():run.end() + 100].encode()
+            end = run.end() - bool(rest and not (self._added and self._added.match(rest)))
+            ids += self._encode_split(text[at:run.start()].encode()) + self._encoding._encode_single_piece(text[run.start():end])
+            at = end
+        return ids + self._encode_split(text[at:].encode())
+
+    def _encode_split(self, word: bytes) -> list[int]:
         if self._added and self._added.search(word):
             return self._encoding.encode(word.decode(), allowed_special="all")
         return self._encoding.encode_ordinary(word.decode())

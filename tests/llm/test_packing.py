@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from formlake.llm.packing import pack_pieces, plan_packing, token_pieces
+from formlake.llm.tokens import Encoder
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +42,15 @@ def test_ids_equal_the_tokenizer_library(spark, vocabulary_path):
         assert all(len(p) == 64 for p in pieces[i][1:])
 
 
+def test_long_white_space(vocabulary_path):
+    reference, encoder = Tokenizer.from_file(vocabulary_path), Encoder(open(vocabulary_path, encoding="utf-8").read())
+    space, lines = " " * 2_000_000, "\n" * 1_500_000
+    for text in (space, lines, f"a{space}b", f"a{lines}b {space}", f"{space}<|endoftext|>{lines}!", f"x{' \n' * 20_000}\n\ty", f"a{chr(0x3000) * 20_000}b", "word" * 500_000):
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, offsets = encoder.encode(data, np.array([0, len(data)]))
+        assert offsets.tolist() == [0, len(ids)] and ids.tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def check_packing(rows, capacity):
     """Sequences without gaps or overlaps; returns their number."""
     by = defaultdict(list)
