@@ -170,14 +170,17 @@ def _confirm(links: DataFrame, texts: DataFrame, shingle: int, threshold: float)
     return links.select("a", "b").join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
-def _apart(classes: DataFrame, components: DataFrame) -> DataFrame:
-    """(region, node, component, crowd) for the rows of all regions that hold more than two
-    rows, ``crowd`` in number, and more than one component."""
-    rows = (classes.select("node", F.explode("regions").alias("region")).join(components, "node", "left")
-            .select("region", "node", F.coalesce("component", "node").alias("component")))
-    crowds = (rows.groupBy("region").agg(F.count("*").alias("crowd"), F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("crowd > 2 and low != high").select("region", "crowd"))
-    return rows.join(crowds, "region")
+def _crowded(classes: DataFrame) -> DataFrame:
+    """(region, node, crowd) for the rows of all regions that hold more than two, ``crowd`` in number."""
+    rows = classes.select("node", F.explode("regions").alias("region"))
+    return rows.join(rows.groupBy("region").agg(F.count("*").alias("crowd")).where("crowd > 2"), "region")
+
+
+def _apart(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows, with their component, of the crowded regions that hold more than one component."""
+    rows = crowded.join(components, "node", "left").select("region", "node", "crowd", F.coalesce("component", "node").alias("component"))
+    split = rows.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return rows.join(split, "region", "left_semi")
 
 
 def _to_centres(apart: DataFrame) -> DataFrame:
@@ -267,7 +270,9 @@ def _grouped(docs: DataFrame, id_column: str, text: str, shingle: int, threshold
     signatures = [classes.select(F.col("node").alias(c), F.col("signature").alias(f"s_{c}")) for c in "ab"]
     links = (_candidates(classes, threshold).join(signatures[0], "a").join(signatures[1], "b")
              .select("a", "b", _agreement(F.col("s_a"), F.col("s_b")).alias("share")).where(F.col("share") >= threshold - MARGIN).checkpoint())
-    involved = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # All texts that any step below compares are taken from the documents at once.
+    crowded = _crowded(classes).checkpoint()
+    involved = links.select(F.explode(F.array("a", "b")).alias("node")).union(crowded.select("node")).distinct()
     texts = docs.select(_node(id_column, text).alias("node"), F.col(text).alias("text")).join(involved, "node", "left_semi").checkpoint()
 
     # First each node's most similar candidate, then whatever still joins two components.
@@ -281,16 +286,13 @@ def _grouped(docs: DataFrame, id_column: str, text: str, shingle: int, threshold
     more = _confirm(apart, texts, shingle, threshold)
     whole = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
-    everything = docs.select(_node(id_column, text).alias("node"), F.col(text).alias("text"))
-
     def central(apart: DataFrame) -> DataFrame:
         likely = (_to_centres(apart).join(signatures[0], "a").join(signatures[1], "b")
                   .where(_agreement(F.col("s_a"), F.col("s_b")) >= threshold - MARGIN).select("a", "b").checkpoint())
-        ends = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        return _confirm(likely, everything.join(ends, "node", "left_semi"), shingle, threshold)
+        return _confirm(likely, texts, shingle, threshold)
 
-    for missed in (central, lambda apart: _in_full(apart, classes, everything, shingle, threshold)):
-        apart = _apart(classes, whole).checkpoint()
+    for missed in (central, lambda apart: _in_full(apart, classes, texts, shingle, threshold)):
+        apart = _apart(crowded, whole).checkpoint()
         if apart.isEmpty():
             break
         links = missed(apart).checkpoint()
