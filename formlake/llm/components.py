@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def release_shuffles(df: DataFrame) -> None:
+    """Let Spark delete the files of shuffles that no DataFrame needs any more.
+
+    Spark does so when the driver's JVM collects garbage, which a driver with little to do
+    seldom does by itself.  Until then the executors' disks hold every step of a loop."""
+    jvm = getattr(df.sparkSession, "_jvm", None)
+    if jvm is not None:
+        jvm.System.gc()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a long, b long); a component is
     named by its smallest node.
@@ -31,5 +41,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+    release_shuffles(edges)
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .union(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))

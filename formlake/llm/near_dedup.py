@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake.llm import bytetext as bt
-from formlake.llm.components import connected_components
+from formlake.llm.components import connected_components, release_shuffles
 
 #: Sorted orders, and the least common prefix of candidates.  Two documents of Jaccard
 #: similarity 0.8 share a prefix in one of the orders with probability 1 - 1.5e-5.
@@ -275,6 +275,8 @@ def _grouped(docs: DataFrame, id_column: str, text: str, shingle: int, threshold
     involved = links.select(F.explode(F.array("a", "b")).alias("node")).union(crowded.select("node")).distinct()
     texts = docs.select(_node(id_column, text).alias("node"), F.col(text).alias("text")).join(involved, "node", "left_semi").checkpoint()
 
+    release_shuffles(texts)
+
     # First each node's most similar candidate, then whatever still joins two components.
     best = (links.select(F.explode(F.array("a", "b")).alias("node"), "share", "a", "b")
             .groupBy("node").agg(F.max(F.struct("share", "a", "b")).alias("l")).select("l.a", "l.b").distinct())
