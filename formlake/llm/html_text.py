@@ -3,9 +3,10 @@
 Each page is a list of tokens: its containers (element names with class or id, along the
 path from the root) and its blocks of text.  Tokens with the same occurrence vector over
 the pages of a host form an equivalence class.  A class is valid if it holds a container
-and recurs on enough pages; the class of the page root encloses all others, and nested
-classes are optional parts such as notices.  Text in a valid class belongs to the
-template.  What is left are the template's slots, of which those of menus, headers,
+and recurs on enough pages, and if those pages differ in most of their text; the class of
+the page root encloses all others, and nested classes are optional parts such as notices.
+Text in a valid class belongs to the template.  Text that makes up most of the pages that
+share it is an article with several addresses, not a template.  What is left are the template's slots, of which those of menus, headers,
 footers, adverts, forms and the like are dropped by the container that holds them.
 """
 
@@ -29,6 +30,7 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+)>""", re.IGNORECASE | re.DOTALL)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NUMBER = re.compile(r"(?<=[^\d.])\d{2,}|(?<=[-_])\d+")
 
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,6 +50,9 @@ related-posts right-sidebar search-box search-form share-buttons share-links sid
 site-footer site-header site-navigation site-nav social-links social-media social-share top-bar top-nav widget-area""".split())
 _MAIN = frozenset(["article", "main"])
 _MAIN_NAMES = frozenset(["main", "main-content", "main_content"])
+#: Elements of running text.  A class on a word or a heading there says how it looks.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"p", "pre", "blockquote", "figcaption"}
 #: Elements whose names describe the layout of what they hold, not its kind.
 _HOLDERS = _MAIN | {"html", "body"}
 
@@ -76,7 +81,7 @@ class Page:
         self._end_block()
 
     def _tag(self, name: str, closes: bool, attributes: str) -> None:
-        if name in _INLINE and not (attributes and _named(attributes) & _ASIDE_NAMES):
+        if name in _INLINE and (self._open[-1][0] in _PROSE or not (attributes and _named(attributes) & _ASIDE_NAMES)):
             if not closes or all(x[0] != name for x in self._open):
                 return
         self._end_block()
@@ -91,10 +96,11 @@ class Page:
                 self._open.pop()
             _, path, aside, main = self._open[-1]
             names = _named(attributes)
-            label = ".".join([name, *sorted(names)])
+            # Numbers in names count pages or their parts, so they say nothing of the template.
+            label = _NUMBER.sub("#", ".".join([name, *sorted(names)]) if names else name)
             # The header of an article holds its title.
             if name not in _HOLDERS and not (main and name == "header"):
-                aside = aside or name in _ASIDE or bool(names & _ASIDE_NAMES)
+                aside = aside or name in _ASIDE or name not in _HEADINGS and bool(names & _ASIDE_NAMES)
             self._open.append((name, f"{path}/{label}", aside, main or name in _MAIN or bool(names & _MAIN_NAMES)))
             self.containers.append(self._open[-1][1])
 
@@ -105,11 +111,15 @@ class Page:
             _, path, aside, main = self._open[-1]
             self.blocks.append((path, text, aside, main))
 
-    def main_text(self, template: frozenset[int]) -> str:
-        """The slots of the article, or of the page if it marks none.  A page that the
-        template would leave empty is a copy of its neighbours and keeps its text."""
+    def slots(self) -> list[tuple[str, str, bool, bool]]:
+        """The blocks of the article, or of the page if it marks none."""
         slots = [b for b in self.blocks if not b[2]]
-        slots = [b for b in slots if b[3]] or slots
+        return [b for b in slots if b[3]] or slots
+
+    def main_text(self, template: frozenset[int]) -> str:
+        """The text of the slots.  A page that the template would leave empty is a copy of
+        its neighbours and keeps its text."""
+        slots = self.slots()
         own = [b for b in slots if _hash(b[0], b[1]) not in template] if template else slots
         return " ".join(b[1] for b in own or slots)
 
@@ -118,19 +128,26 @@ def _named(attributes: str) -> set[str]:
     return {w for m in _NAMED.findall(attributes) for w in "".join(m).lower().split()} if "=" in attributes else set()
 
 
-_TOKENS = "array<struct<token:long,container:boolean,occurrence:long>>"
+_TOKENS = "array<struct<token:long,container:boolean,chars:long,page_chars:long,low:long,high:long>>"
+_TOKEN = pa.struct([("token", pa.int64()), ("container", pa.bool_()), *((c, pa.int64()) for c in ("chars", "page_chars", "low", "high"))])
 
 
 def _tokens(pages: pa.Array) -> pa.Array:
-    """Each page's distinct tokens; ``occurrence`` stands for the page and their number."""
+    """Each page's distinct tokens, with their characters and those of all slots; ``low``
+    and ``high`` are a hash of the page and of how often the token occurs there."""
     out = []
     for source in pages.to_pylist():
         page, found = Page(source), {}
-        for token in [(_hash(c), True) for c in page.containers] + [(_hash(b[0], b[1]), False) for b in page.blocks if not b[2]]:
+        slots = page.slots()
+        for token in [(_hash(c), True, 0) for c in page.containers] + [(_hash(b[0], b[1]), False, len(b[1])) for b in slots]:
             found[token] = found.get(token, 0) + 1
-        key = _hash(source)
-        out.append([{"token": t, "container": c, "occurrence": hash((key, n))} for (t, c), n in found.items()])
-    return pa.array(out, pa.list_(pa.struct([("token", pa.int64()), ("container", pa.bool_()), ("occurrence", pa.int64())])))
+        key, total = _hash(source), sum(len(b[1]) for b in slots)
+        out.append([])
+        for (token, container, chars), n in found.items():
+            mark = hash((key, n))
+            out[-1].append({"token": token, "container": container, "chars": n * chars, "page_chars": total,
+                            "low": mark & 0xFFFFFFFF, "high": mark >> 32})
+    return pa.array(out, pa.list_(_TOKEN))
 
 
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -153,15 +170,18 @@ def host_of(url: Column) -> Column:
 def host_templates(pages: DataFrame, *, url: str = "url", source: str = "html", least_pages: int = LEAST_PAGES) -> DataFrame:
     """(host, template): the hashes of all template texts of each host.
 
-    An occurrence vector is kept as the exclusive or of a hash for every page and number
-    of occurrences, so it is summed up before the shuffle and never held as a list.
+    An occurrence vector is kept as the sum of a hash for every page and number of
+    occurrences, so it is added up before the shuffle and never held as a list.  Pages that
+    were stored twice count twice in it.
     """
     tokens = pages.select(host_of(F.col(url)).alias("host"), F.inline(F.arrow_udf(_tokens, _TOKENS)(F.coalesce(F.col(source), F.lit("")))))
-    vectors = (tokens.groupBy("host", "token", "container").agg(F.count("*").alias("n"), F.bit_xor("occurrence").alias("vector"))
+    vectors = (tokens.groupBy("host", "token", "container")
+               .agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in ("chars", "page_chars", "low", "high")))
                .where(F.col("n") >= least_pages))
-    classes = vectors.groupBy("host", "n", "vector").agg(
-        F.bool_or("container").alias("valid"), F.collect_list(F.when(~F.col("container"), F.col("token"))).alias("texts"))
-    return (classes.where("valid and size(texts) > 0").groupBy("host")
+    classes = vectors.groupBy("host", "n", "low", "high").agg(
+        F.bool_or("container").alias("recurs"), (2 * F.sum("chars") <= F.max("page_chars")).alias("varies"),
+        F.collect_list(F.when(~F.col("container"), F.col("token"))).alias("texts"))
+    return (classes.where("recurs and varies and size(texts) > 0").groupBy("host")
             .agg(F.sort_array(F.flatten(F.collect_list("texts"))).alias("template")))
 
 
