@@ -25,25 +25,57 @@ BAND = 8
 #: Words of all templates together; they are sent to every executor.
 TEMPLATE_WORDS = 2_000_000
 
-#: Notices by which works name their license, and opening sentences of license texts.
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software."""
+_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided
+that the above copyright notice and this permission notice appear in all copies."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met"""
+_BSD_2 = _BSD + """: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_3 = _BSD_2 + """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+
+
+def _short(name: str) -> list[str]:
+    return [f"{verb} under {article} {name} License" for verb in ("Licensed", "Released", "Distributed", "Available") for article in ("the", "a", "an")]
+
+
+def _gnu(license: str, version: str, what: str = "program") -> list[str]:
+    """The notice in source files under a GNU license, with and without later versions."""
+    opening = f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {license}"
+    publisher = "as published by the Free Software Foundation"
+    return [f"{opening} {publisher}, either version {version} of the License, or (at your option) any later version.",
+            f"{opening} {publisher}, version {version}.", f"{opening} version {version} {publisher}.",
+            f"Licensed under the GNU {license}, version {version}", f"This work is licensed under the GNU {license}, version {version}"]
+
+
+#: Notices by which works name their license, license texts without their disclaimers, and
+#: the titles of the long ones.
 NOTICES = {
+    "AGPL-3.0": [*_gnu("Affero General Public License", "3"), "GNU Affero General Public License Version 3, 19 November 2007"],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "Apache License Version 2.0, January 2004",
     ],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "BSD": [_BSD, *_short("BSD")],
+    "BSD-2-Clause": [_BSD_2, *_short("BSD 2-Clause")],
+    "BSD-3-Clause": [_BSD_3, *_short("BSD 3-Clause")],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    ],
-    "MIT": [
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "GPL-2.0": [*_gnu("General Public License", "2"), "GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": [*_gnu("General Public License", "3"), "GNU General Public License Version 3, 29 June 2007"],
+    "ISC": [_ISC, *_short("ISC")],
+    "LGPL-2.1": [*_gnu("Lesser General Public License", "2.1", "library"), "GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": [*_gnu("Lesser General Public License", "3"), "GNU Lesser General Public License Version 3, 29 June 2007"],
+    "MIT": [_MIT, " ".join(_MIT.split()[:20]), *_short("MIT")],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"],
 }
 
 _FOUND = "array<struct<license:string,coverage:double,start:long,end:long>>"
@@ -94,9 +126,13 @@ class _Index:
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
-        data, offsets = bt.text_bytes(pa.array([text for _, text in templates], pa.string()))
-        _, _, words, first = _words(data, offsets)
+        named = _split(self.names)
+        words, first = _hashed([text for _, text in templates])
         self.words = [words[a:b] for a, b in zip(first, first[1:])]
+        # Words of a license's name tell it from others, such as MIT or the 2 of GPL-2.0.
+        self.own = [set(name.tolist()) & set(text.tolist()) for name, text in zip(named, self.words, strict=True)]
+        telling = set().union(*self.own)
+        self.rivals = [telling - set(text.tolist()) for text in self.words]
         self.places = defaultdict(list)
         at = winnowed(words, first)
         for place, value in zip(at.tolist(), bt.window_hashes(words, at, SHINGLE).tolist() if len(at) else []):
@@ -104,6 +140,11 @@ class _Index:
             self.places[value].append((k, place - int(first[k])))
         self.known = np.sort(np.array(list(self.places), np.uint64))
 
+    def _names(self, k: int, words: np.ndarray) -> bool:
+        """Whether the words hold at least half of what names the license, and no other name."""
+        found = set(words.tolist())
+        return 2 * len(self.own[k] & found) >= len(self.own[k]) and not self.rivals[k] & found
+
     def search(self, words: np.ndarray, at: np.ndarray, values: np.ndarray, least: float) -> list[tuple[str, float, int, int]]:
         """License, coverage, first and last word of the best match at each stretch."""
         shifts = defaultdict(set)
@@ -115,17 +156,28 @@ class _Index:
             free = 0
             for shift in sorted(all_shifts):
                 n, first, end = align(self.words[k], words, shift, free)
-                if n and n >= least * len(self.words[k]):
+                if n and n >= least * len(self.words[k]) and self._names(k, words[first:end + 1]):
                     free = end + 1
-                    found.append((n, n / len(self.words[k]), self.names[k], first, end))
+                    found.append((2 * n - len(self.words[k]), n / len(self.words[k]), self.names[k], first, end))
         found.sort(key=lambda x: (-x[0], -x[1], x[2], x[3]))
         kept = []
-        for _, coverage, name, first, end in found:  # of overlapping matches the longest
+        for _, coverage, name, first, end in found:  # the best of overlapping matches
             if all(end < x[2] or first > x[3] for x in kept):
                 kept.append((name, coverage, first, end))
         return sorted(kept, key=lambda x: x[2])
 
 
+def _hashed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts, and where each text's begin."""
+    data, offsets = bt.text_bytes(pa.array(texts, pa.string()))
+    return _words(data, offsets)[2:]
+
+
+def _split(texts: list[str]) -> list[np.ndarray]:
+    words, first = _hashed(texts)
+    return [words[a:b] for a, b in zip(first, first[1:])]
+
+
 def _words(data: np.ndarray, offsets: np.ndarray):
     starts, ends, first = bt.word_spans(data, offsets, bt.ALNUM)
     return starts, ends, bt.span_hashes(bt.FOLD[data], starts, ends), first
@@ -136,7 +188,10 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, *, text:
     """All rows and columns with an array column ``into`` of license, coverage, start, end.
 
     ``coverage`` is the share of the template's words found in order; start and end are
-    code points of the document.  Of matches that overlap, the one with most words stays.
+    code points of the document.  Of matches that overlap, the one with most words, less
+    those of the template that it lacks, stays.
+    If a template holds words of its license's name, so must the match, and none by which
+    another template is named: one version's notice is never taken for another's.
     Templates default to NOTICES; those shorter than SHINGLE words or null are ignored.
     Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.  Null and
     empty texts hold none, and an older column of that name is replaced.
