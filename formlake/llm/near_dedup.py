@@ -199,8 +199,10 @@ def _to_centres(apart: DataFrame) -> DataFrame:
 def _in_full(apart: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
     """All links (a, b) between components, from every two rows of each region.
 
-    A region's rows are dealt into blocks, and every two blocks meet in one group.  Groups
-    compare signatures first, and only rows with a possible partner bring their texts.
+    A region's rows are dealt into blocks, and two blocks meet in one group.  Rows of the
+    region's largest component are joined already, so their blocks meet only those of the
+    others: a crowd of copies with a few strangers costs little more than its own size.
+    Groups compare signatures first, and only rows with a possible partner bring their texts.
     """
     percent = round(100 * threshold)
 
@@ -230,10 +232,14 @@ def _in_full(apart: DataFrame, classes: DataFrame, texts: DataFrame, shingle: in
         pairs = np.unique(component[np.stack(np.nonzero(linked))], axis=1)
         return pa.table([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    blocks = F.ceil(F.col("crowd") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda k: (blocks == 1) | (k != own))
-    dealt = (apart.select("region", "node", "component", own.alias("own"), F.explode(others).alias("other"))
+    parts = apart.groupBy("region", "component").agg(F.count("*").alias("size"))
+    regions = parts.groupBy("region").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("rows"))
+    # Blocks of the other components come first, then those of the largest.
+    in_largest, size = F.col("component") == F.col("largest.component"), F.col("largest.size")
+    few, many = (F.ceil(n / BLOCK).cast("int") for n in (F.col("rows") - size, size))
+    own = F.when(in_largest, few + F.pmod(F.xxhash64("node"), many)).otherwise(F.pmod(F.xxhash64("node"), few)).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.when(in_largest, few - 1).otherwise(few + many - 1)), lambda k: k != own)
+    dealt = (apart.join(regions, "region").select("region", "node", "component", own.alias("own"), F.explode(others).alias("other"))
              .select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "node", "component"))
     near = (dealt.join(classes.select("node", "signature"), "node").select("meeting", "node", "component", "signature")
             .groupBy("meeting").applyInArrow(possible, "meeting long, node long, component long").checkpoint())
