@@ -6,8 +6,7 @@
 * ``window_items`` and ``publish_window_metrics`` count distinct submissions and
   answers per template and event-time window for the metrics topic.
 * ``streaming_overview`` keeps the overview mart up to date.
-* ``reconcile_stream`` and ``respondent_session_stream`` reconcile submissions and
-  sessionise activity with state bounded by the watermark.
+* ``reconcile_stream`` reconciles submissions with state bounded by the watermark.
 
 State in the state store is keyed and bounded by watermarks.  Tables that
 foreachBatch maintains are written per batch id, so a batch that is run again
@@ -289,18 +288,3 @@ def settle_orphans(sessions: DataFrame, submissions: DataFrame) -> DataFrame:
     known = submissions.select("submission_id").distinct().withColumn("_known", F.lit(True))
     status = F.when((F.col("status") == "orphan") & F.col("_known"), F.lit("revision")).otherwise(F.col("status"))
     return (sessions.join(known, "submission_id", "left").withColumn("status", status).select(*sessions.columns))
-
-
-def respondent_session_stream(response_records: DataFrame, gap: str = "30 minutes",
-                              delay: str = "1 hour") -> DataFrame:
-    """Respondent activity sessions on the live responses stream.  A redelivered event
-    counts once.  Distinct submissions per session are approximate (a fixed-size
-    sketch), so the state of a long session stays small."""
-    events = contract.valid_responses(response_records).withWatermark("event_ts", delay).dropDuplicates(EVENT_KEY)
-    return events.groupBy("respondent_id", F.session_window("event_ts", gap).alias("session")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("submission_id").alias("submissions"),
-    ).select(
-        "respondent_id", F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"),
-        "events", "submissions",
-    )
