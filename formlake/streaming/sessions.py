@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlake.operators import contract
-
-EVENT_KEY = ["submission_id", "question_key", "event_ts"]
+from formlake.operators.history import EVENT_COLUMNS
 
 _OUTPUT = "respondent_id string, first long, last long, events long, submissions long, open boolean"
 
@@ -70,8 +69,10 @@ def live_sessions(response_records: DataFrame, gap_minutes: int = 30, delay: str
     whenever its respondent's sessions change; ``latest_sessions`` keeps the last word.
     """
     gap = gap_minutes * 60_000_000
-    events = (contract.valid_responses(response_records).select("respondent_id", *EVENT_KEY)
-              .withWatermark("event_ts", delay).dropDuplicates(EVENT_KEY)
+    # The state that finds redeliveries holds a hash of each event in place of its texts.
+    content = F.xxhash64(F.to_json(F.struct(*EVENT_COLUMNS)))
+    events = (contract.valid_responses(response_records).select("respondent_id", "submission_id", "event_ts", content.alias("content"))
+              .withWatermark("event_ts", delay).dropDuplicates(["submission_id", "event_ts", "content"])
               .select("respondent_id", "submission_id", "event_ts", F.unix_micros("event_ts").alias("at")))
     found = events.groupBy("respondent_id").applyInPandasWithState(
         _keeper(gap), _OUTPUT, "sessions string", "append", "EventTimeTimeout")
