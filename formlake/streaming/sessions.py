@@ -1,61 +1,70 @@
 """Respondent sessions on a live stream, with the sessions that are still open.
 
-Each respondent has a keyed state with its open sessions and a timer for the first that may
-end.  Every change gives out all of them, marked as open, so a reader sees current figures;
-when the watermark passes a session's end, the timer gives it out for good and frees it.
+Respondents are dealt into groups.  Each group has a keyed state with the events of its open
+sessions and a timer for the first that may end.  Every change to a respondent gives out all
+their sessions, marked as open, so a reader sees current figures; when the watermark passes a
+session's end, the timer gives it out for good and frees its events.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlake.operators import contract
 from formlake.operators.history import EVENT_COLUMNS
 
+#: Groups of respondents.  Each costs one call a batch, so their number is bounded, and
+#: high enough to spread them over a large cluster.
+GROUPS = 4096
+
 _OUTPUT = "respondent_id string, first long, last long, events long, submissions long, open boolean"
+_EVENT = ["respondent_id", "submission", "at", "content"]
+
+
+def _packed(events: pd.DataFrame) -> bytes:
+    table, sink = pa.Table.from_pandas(events, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
-def _runs(chunk: pd.DataFrame, gap: int) -> list[list]:
-    """[first, last, events, submissions] of every run of events without a longer gap."""
-    if chunk.empty:
-        return []
-    chunk = chunk.sort_values("at")
-    at, ids = chunk["at"].to_numpy(), chunk["submission_id"].to_numpy()
-    cuts = [0, *(np.nonzero(np.diff(at) > gap)[0] + 1).tolist(), len(at)]
-    return [[int(at[a]), int(at[b - 1]), b - a, sorted(set(ids[a:b]))] for a, b in zip(cuts, cuts[1:])]
+def _unpacked(state: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(state).read_all().to_pandas()
 
 
-def _merged(runs: list[list], gap: int) -> list[list]:
-    out: list[list] = []
-    for first, last, events, ids in sorted(runs, key=lambda r: r[0]):
-        if out and first - out[-1][1] <= gap:
-            before = out[-1]
-            out[-1] = [before[0], max(before[1], last), before[2] + events, sorted({*before[3], *ids})]
-        else:
-            out.append([first, last, events, ids])
-    return out
+def _numbered(events: pd.DataFrame, gap: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """The distinct events by respondent and time, and the number of each one's session."""
+    events = events.drop_duplicates(["respondent_id", "at", "content"])
+    who, at = pd.factorize(events["respondent_id"])[0], events["at"].to_numpy()
+    order = np.lexsort((at, who))
+    starts = (np.diff(who[order]) != 0) | (np.diff(at[order]) > gap)
+    return events.iloc[order], np.r_[0, np.cumsum(starts)]
 
 
 def _keeper(gap: int):
     def keep(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        held = json.loads(state.get[0]) if state.exists else []
-        for chunk in chunks:
-            held = _merged(held + _runs(chunk, gap), gap)
+        new = [chunk[_EVENT] for chunk in chunks if len(chunk)]
+        held = [_unpacked(bytes(state.get[0]))] if state.exists else []
+        if not new and not held:
+            return
+        events, session = _numbered(pd.concat(held + new, ignore_index=True), gap)
+        found = events.groupby(session).agg(respondent_id=("respondent_id", "first"), first=("at", "first"), last=("at", "last"),
+                                            events=("at", "size"), submissions=("submission", "nunique"))
         watermark = 1000 * state.getCurrentWatermarkMs()
-        still = [run for run in held if run[1] + gap >= watermark]
-        if still:
-            state.update((json.dumps(still),))
-            state.setTimeoutTimestamp((min(run[1] for run in still) + gap) // 1000 + 1)
+        found["open"] = found["last"] + gap >= watermark
+        if found["open"].any():
+            state.update((_packed(events[found["open"].to_numpy()[session]]),))
+            state.setTimeoutTimestamp((int(found["last"][found["open"]].min()) + gap) // 1000 + 1)
         elif state.exists:
             state.remove()
-        yield pd.DataFrame([(key[0], a, b, n, len(ids), b + gap >= watermark) for a, b, n, ids in held],
-                           columns=["respondent_id", "first", "last", "events", "submissions", "open"])
+        changed = pd.concat([found["respondent_id"][~found["open"]], *(chunk["respondent_id"] for chunk in new)])
+        yield found[found["respondent_id"].isin(changed.unique())]
 
     return keep
 
@@ -69,13 +78,12 @@ def live_sessions(response_records: DataFrame, gap_minutes: int = 30, delay: str
     whenever its respondent's sessions change; ``latest_sessions`` keeps the last word.
     """
     gap = gap_minutes * 60_000_000
-    # The state that finds redeliveries holds a hash of each event in place of its texts.
-    content = F.xxhash64(F.to_json(F.struct(*EVENT_COLUMNS)))
-    events = (contract.valid_responses(response_records).select("respondent_id", "submission_id", "event_ts", content.alias("content"))
-              .withWatermark("event_ts", delay).dropDuplicates(["submission_id", "event_ts", "content"])
-              .select("respondent_id", "submission_id", "event_ts", F.unix_micros("event_ts").alias("at")))
-    found = events.groupBy("respondent_id").applyInPandasWithState(
-        _keeper(gap), _OUTPUT, "sessions string", "append", "EventTimeTimeout")
+    # Hashes stand for an event's texts; a null is told from a missing column by its flag.
+    content = F.xxhash64(*[part for c in EVENT_COLUMNS for part in (F.col(c), F.isnull(c))])
+    events = contract.valid_responses(response_records).withWatermark("event_ts", delay).select(
+        F.pmod(F.xxhash64("respondent_id"), F.lit(GROUPS)).alias("group"), "respondent_id", "event_ts",
+        F.xxhash64("submission_id").alias("submission"), F.unix_micros("event_ts").alias("at"), content.alias("content"))
+    found = events.groupBy("group").applyInPandasWithState(_keeper(gap), _OUTPUT, "events binary", "append", "EventTimeTimeout")
     return found.select("respondent_id", F.timestamp_micros("first").alias("session_start"),
                         F.timestamp_micros(F.col("last") + gap).alias("session_end"), "events", "submissions", "open")
 
