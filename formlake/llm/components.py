@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,25 +22,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node first links its larger
     neighbours, then its smaller ones, to the smallest node that it knows.  Chains
-    shorten by half each time, and every step is a grouped minimum and a join, so a node
-    with very many links is never gathered in one place.  Each step is checkpointed.
+    shorten by half each time.  Each step deals the links by node once and takes the
+    minimum where they lie, and what a round has shuffled is freed before the next, so
+    the disk holds a few copies of the links however many rounds it takes.
     """
-    def minimum(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("u").agg(F.min("v").alias("least"))
-
+    known = F.min("v").over(Window.partitionBy("u"))
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
     before = None
     while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (both.join(minimum(both), "u").where("v > u")
-                 .select(F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct())
-        small = large.join(minimum(large), "u").select("u", "v", "least")
-        edges = (small.where("v != least").select(F.col("v").alias("u"), F.col("least").alias("v"))
-                 .union(small.select("u", F.col("least").alias("v"))).distinct().checkpoint())
+        both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
+        large = both.select("u", "v", known.alias("least")).where("v > u").select(F.col("v").alias("u"), F.least("u", "least").alias("v"))
+        small = large.select("u", "v", known.alias("least"))
+        # A node's smaller neighbours and the node itself all go to the smallest of them.
+        edges = (small.select(F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v")).where("u != v")
+                 .distinct().checkpoint())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        release_shuffles(edges)
         if now == before:
             break
         before = now
-    release_shuffles(edges)
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .union(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))

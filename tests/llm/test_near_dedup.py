@@ -98,3 +98,15 @@ def test_components_of_chains_and_stars(spark):
     got = {(r.node, r.component) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     want = {(i, 100) for i in range(100, 161)} | {(i, 7) for i in [7, *range(200, 261)]} | {(9, 8), (8, 8)}
     assert got == want
+
+
+def test_components_shuffle_the_links_a_few_times_a_round(spark):
+    # With many partitions each shuffle costs a disk many small files, however few the links.
+    links, tracker = spark.createDataFrame([(i, i + 1) for i in range(100, 160)], "a long, b long"), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("components-of-a-chain", "stages are counted")
+    try:
+        connected_components(links)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = tracker.getJobIdsForGroup("components-of-a-chain")
+    assert 0 < len({stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}) < 120
