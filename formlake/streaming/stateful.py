@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlake.functions import utc_date
 from formlake.operators import contract, layers, marts
 from formlake.operators.history import ANSWER_KEY
 from formlake.sources.lakehouse import Lakehouse
@@ -154,39 +153,44 @@ def keep_first_copies(lake: Lakehouse, table: str):
 
 
 # -- windowed metrics ---------------------------------------------------------------
+#: Parts into which the items of one window are dealt, so a busy window is no single row.
+WINDOW_PARTS = 16
+
+
 def window_items(submission_records: DataFrame, response_records: DataFrame, size: str = "1 hour",
                  delay: str = "1 hour") -> DataFrame:
-    """The distinct items of each template and tumbling event-time window: a
-    submission id for submission events, (submission, question, event time) for
-    response events.
-
-    A streaming aggregation keyed by the item keeps one small counter per item
-    until the watermark passes the window's end, so state stays bounded and is
-    spread over the cluster by item; in update mode each batch emits the items it
-    touched, and the counts are distinct counts over all emitted items.
+    """Distinct items of each template and tumbling event-time window, counted in parts: a
+    submission id for submission events, (submission, question, event time) for response
+    events.
+
+    A streaming aggregation keeps the 64-bit hashes of a part's items until the watermark
+    passes the window's end, eight bytes for each instead of a row with its texts.  In
+    update mode each batch emits the parts it touched with all their items counted so far.
     """
     subs = contract.valid_submissions(submission_records).select(
-        "template_id", "event_ts", F.lit("s").alias("kind"), F.col("submission_id").alias("item")
+        "template_id", "event_ts", F.xxhash64("submission_id").alias("submission"), F.lit(None).cast("long").alias("answer")
     )
     answers = contract.valid_responses(response_records).select(
-        "template_id", "event_ts", F.lit("a").alias("kind"),
-        F.concat_ws("\u001f", "submission_id", "question_key", F.col("event_ts").cast("string")).alias("item"),
+        "template_id", "event_ts", F.lit(None).cast("long").alias("submission"),
+        F.xxhash64("submission_id", "question_key", "event_ts").alias("answer"),
     )
     events = subs.unionByName(answers).withWatermark("event_ts", delay)
-    return events.groupBy("template_id", F.window("event_ts", size).alias("window"), "kind", "item").agg(
-        F.count(F.lit(1)).alias("copies")
+    part = F.pmod(F.coalesce("submission", "answer"), F.lit(WINDOW_PARTS)).alias("part")
+    return events.groupBy("template_id", F.window("event_ts", size).alias("window"), part).agg(
+        F.size(F.collect_set("submission")).cast("long").alias("submissions"),
+        F.size(F.collect_set("answer")).cast("long").alias("answers"),
     ).select(
         "template_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "kind", "item",
+        "part", "submissions", "answers",
     )
 
 
-def window_counts(items: DataFrame) -> DataFrame:
-    """Distinct submissions and answers per template and window from emitted items."""
-    return items.groupBy("template_id", "window_start", "window_end").agg(
-        F.count_distinct(F.when(F.col("kind") == "s", F.col("item"))).alias("submissions"),
-        F.count_distinct(F.when(F.col("kind") == "a", F.col("item"))).alias("answers"),
-    )
+def window_counts(parts: DataFrame) -> DataFrame:
+    """Distinct submissions and answers per template and window from all emitted parts; the
+    count of a part only grows, so its greatest is its latest."""
+    window = ["template_id", "window_start", "window_end"]
+    latest = parts.groupBy(*window, "part").agg(F.max("submissions").alias("submissions"), F.max("answers").alias("answers"))
+    return latest.groupBy(*window).agg(F.sum("submissions").alias("submissions"), F.sum("answers").alias("answers"))
 
 
 def metrics_events(rows: DataFrame) -> DataFrame:
@@ -197,43 +201,23 @@ def metrics_events(rows: DataFrame) -> DataFrame:
     )
 
 
-WRITERS_PER_DAY = 8
-
-
 def publish_window_metrics(lake: Lakehouse, items_table: str, topic_table: str):
-    """A foreachBatch function: store the batch's window items, then publish the
-    current counts of every window the batch touched to the metrics topic.
+    """A foreachBatch function: store the counts of the window parts that the batch
+    touched, then publish the current counts of their windows to the metrics topic.
 
-    Items are stored per batch and per UTC day of the window, and the recount
-    reads only the days the batch touched.  The watermark keeps those days
-    recent, so a batch reads a few days of items, not the whole history.
+    The watermark keeps the touched windows recent, and only stored parts of that span
+    are read back.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read several times below; without this its stateful plan would
-        # run for each.
-        items = batch.withColumn("window_day", utc_date("window_start")).persist()
-        try:
-            _publish(items, batch_id)
-        finally:
-            items.unpersist()
-
-    def _publish(items: DataFrame, batch_id: int) -> None:
-        # A few writers per day: a catch-up run over many days writes few files for
-        # each, and a live batch, mostly of one day, is not written by a single task.
-        writer = F.pmod(F.xxhash64("item"), F.lit(WRITERS_PER_DAY))
-        items.repartition("window_day", writer).write.mode("overwrite").partitionBy("window_day").parquet(
-            f"{lake.path(items_table)}/batch_id={batch_id}"
-        )
-        days = [r["window_day"] for r in items.select("window_day").distinct().collect()]
-        if not days:
+        lake.write_batch(batch, items_table, batch_id)
+        parts = lake.read_batches(items_table).where(F.col("batch_id") <= batch_id)
+        new = parts.where(F.col("batch_id") == batch_id)
+        first, last = new.agg(F.min("window_start"), F.max("window_start")).first()
+        if first is None:
             return
-        touched = items.select("template_id", "window_start").distinct()
-        stored = (
-            lake.read_batches(items_table)
-            .filter(F.col("window_day").isin(days) & (F.col("batch_id") <= batch_id))
-            .join(touched, ["template_id", "window_start"], "left_semi")
-        )
+        touched = new.select("template_id", "window_start").distinct()
+        stored = parts.where(F.col("window_start").between(first, last)).join(touched, ["template_id", "window_start"], "left_semi")
         lake.write_batch(metrics_events(window_counts(stored)), topic_table, batch_id)
 
     return publish

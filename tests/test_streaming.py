@@ -150,6 +150,16 @@ def test_window_metrics_do_not_depend_on_batches(spark, scratch):
     assert sum(v[0] for v in one.values()) == 6 and sum(v[1] for v in one.values()) == 6
 
 
+def test_window_state_does_not_keep_a_row_for_each_answer(spark):
+    from builders import submission
+
+    answers = [response(f"s{i % 50}", f"q{i}", T0 + dt.timedelta(seconds=i)) for i in range(300)]
+    subs = [submission(f"s{i}", T0, 6) for i in range(50)]
+    items = stateful.window_items(records(spark, subs + subs[:9], topic="assessment.submissions"), records(spark, answers + answers[:40]))
+    assert items.count() <= stateful.WINDOW_PARTS
+    assert [(r.submissions, r.answers) for r in stateful.window_counts(items).collect()] == [(50, 300)]
+
+
 def test_streaming_intake_receipts_once_per_request(spark, scratch):
     import json
 
