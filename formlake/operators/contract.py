@@ -32,13 +32,6 @@ VALID_RESPONSE_COLUMNS = ["partition", "offset", "event_ts", "submission_id", "t
                           "question_key", "answer_text", "answer_numeric", "answer_json"]
 
 
-def _kind_sql(col: str) -> str:
-    """SQL for the JSON kind of a variant column (see ``functions.json_kind``)."""
-    schema = f"schema_of_variant({col})"
-    return (f"CASE WHEN startswith({schema}, 'OBJECT') THEN 'OBJECT' WHEN startswith({schema}, 'ARRAY') THEN 'ARRAY' "
-            f"WHEN startswith({schema}, 'DECIMAL') THEN 'DECIMAL' ELSE {schema} END")
-
-
 ISO_LOCAL_SQL = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$'"
 
 
@@ -78,7 +71,7 @@ def check_events(records: DataFrame, kind: str) -> DataFrame:
         F.when(F.col("_whole"), F.col("raw_payload").rlike(r"^\s*\{")).alias("_is_object"),
         F.when(~F.col("_whole"), F.json_object_keys("raw_payload")).alias("_keys"),
     ).selectExpr("*", *[f"try_variant_get(_v, '$[0].{n}', 'variant') AS _m_{n}" for n in names])
-    kinds = members.selectExpr("*", *[f"{_kind_sql(f'_m_{n}')} AS _k_{n}" for n in names])
+    kinds = members.selectExpr("*", *[f"schema_of_variant(_m_{n}) AS _k_{n}" for n in names])
     typed = kinds.selectExpr(
         "*",
         *[f"CASE WHEN _k_{n} = 'STRING' THEN try_variant_get(_m_{n}, '$', 'string') END AS _s_{n}" for n in strings],
@@ -119,10 +112,10 @@ def check_events(records: DataFrame, kind: str) -> DataFrame:
         f"CASE WHEN NOT _null_value AND NOT {duplicate_names} AND NOT _whole THEN 'malformed_json' END",
         "CASE WHEN _whole AND NOT _is_object THEN 'not_object' END",
     ])
-    reasons = (
-        "array_sort(array_distinct(array_compact(CASE WHEN _is_object "
-        f"THEN concat(array({top_rules}), array({', '.join(member_rules)})) ELSE array({top_rules}) END)))"
-    )
+    # No functions with lambdas here, such as array_compact or array_sort: Spark does not
+    # compile them with the rest, and would copy each row with all parsed members for them.
+    broken = f"concat_ws(',', {top_rules}, CASE WHEN _is_object THEN concat_ws(',', {', '.join(member_rules)}) END)"
+    reasons = f"sort_array(array_except(split({broken}, ','), array('')))"
     cols = [
         "topic", "partition", "offset", "message_key", "raw_payload",
         f"{reasons} AS reasons",

@@ -27,44 +27,56 @@ _OUTPUT = "respondent_id string, first long, last long, events long, submissions
 _EVENT = ["respondent_id", "submission", "at", "content"]
 
 
-def _packed(events: pd.DataFrame) -> bytes:
-    table, sink = pa.Table.from_pandas(events, preserve_index=False), pa.BufferOutputStream()
+def _packed(events: dict[str, np.ndarray]) -> bytes:
+    table, sink = pa.table(events), pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(state: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(state).read_all().to_pandas()
+def _unpacked(state: bytes) -> dict[str, np.ndarray]:
+    table = pa.ipc.open_stream(state).read_all()
+    return {c: table[c].to_numpy() for c in _EVENT}
 
 
-def _numbered(events: pd.DataFrame, gap: int) -> tuple[pd.DataFrame, np.ndarray]:
-    """The distinct events by respondent and time, and the number of each one's session."""
-    events = events.drop_duplicates(["respondent_id", "at", "content"])
-    who, at = pd.factorize(events["respondent_id"])[0], events["at"].to_numpy()
-    order = np.lexsort((at, who))
-    starts = (np.diff(who[order]) != 0) | (np.diff(at[order]) > gap)
-    return events.iloc[order], np.r_[0, np.cumsum(starts)]
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the row before it in any column; the first row does."""
+    return np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)]
 
 
 def _keeper(gap: int):
+    # A group may have few events in a batch, and there are thousands of groups: plain
+    # arrays cost a tenth of grouped data frames then.
     def keep(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = [chunk[_EVENT] for chunk in chunks if len(chunk)]
+        new = [{c: chunk[c].to_numpy() for c in _EVENT} for chunk in chunks if len(chunk)]
         held = [_unpacked(bytes(state.get[0]))] if state.exists else []
         if not new and not held:
             return
-        events, session = _numbered(pd.concat(held + new, ignore_index=True), gap)
-        found = events.groupby(session).agg(respondent_id=("respondent_id", "first"), first=("at", "first"), last=("at", "last"),
-                                            events=("at", "size"), submissions=("submission", "nunique"))
-        watermark = 1000 * state.getCurrentWatermarkMs()
-        found["open"] = found["last"] + gap >= watermark
-        if found["open"].any():
-            state.update((_packed(events[found["open"].to_numpy()[session]]),))
-            state.setTimeoutTimestamp((int(found["last"][found["open"]].min()) + gap) // 1000 + 1)
+        events = {c: np.concatenate([part[c] for part in held + new]) for c in _EVENT}
+        who, names = pd.factorize(events["respondent_id"])
+        changed = np.zeros(len(names), bool)
+        changed[who[len(held[0]["at"]) if held else 0:]] = True
+
+        # Distinct events by respondent and time, and the number of each one's session.
+        order = np.lexsort((events["content"], events["at"], who))
+        order = order[_changes(who[order], events["at"][order], events["content"][order])]
+        who, at, submission = who[order], events["at"][order], events["submission"][order]
+        starts = _changes(who) | np.r_[True, np.diff(at) > gap]
+        session, first = np.cumsum(starts) - 1, np.flatnonzero(starts)
+        end = at[np.r_[first[1:], len(at)] - 1]
+        by_submission = np.lexsort((submission, session))
+        distinct = by_submission[_changes(session[by_submission], submission[by_submission])]
+
+        is_open = end + gap >= 1000 * state.getCurrentWatermarkMs()
+        if is_open.any():
+            state.update((_packed({c: events[c][order[is_open[session]]] for c in _EVENT}),))
+            state.setTimeoutTimestamp((int(end[is_open].min()) + gap) // 1000 + 1)
         elif state.exists:
             state.remove()
-        changed = pd.concat([found["respondent_id"][~found["open"]], *(chunk["respondent_id"] for chunk in new)])
-        yield found[found["respondent_id"].isin(changed.unique())]
+        changed[who[first[~is_open]]] = True
+        found = pd.DataFrame({"respondent_id": names[who[first]], "first": at[first], "last": end, "events": np.bincount(session),
+                              "submissions": np.bincount(session[distinct]), "open": is_open})
+        yield found[changed[who[first]]]
 
     return keep
 
